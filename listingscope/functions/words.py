@@ -33,9 +33,9 @@ def column_words(columns: list[str]) -> Column:
     Explode the result once to get the words of several columns from a
     single scan instead of a union of one scan per column.
     """
-    return F.flatten(F.array(*[
-        F.transform(F.coalesce(split_words(F.col(c)), F.array().cast("array<string>")),
-                    lambda w, c=c: F.struct(F.lit(c).alias("column_name"),
-                                            w.alias("word")))
-        for c in columns
-    ]))
+    def tagged(c: str) -> Column:
+        name = F.lit(c).alias("column_name")
+        return F.transform(F.coalesce(split_words(F.col(c)), F.array().cast("array<string>")),
+                           lambda w: F.struct(name, w.alias("word")))
+
+    return F.flatten(F.array(*[tagged(c) for c in columns]))
