@@ -45,4 +45,5 @@ def crawl_page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Latest stored HTML for each page the seeds ask for."""
     manifest = pages.page_manifest(crawl_seeds(spark, folder))
     latest = pages.latest_pages(result_pages(spark, folder))
-    return pages.seed_page_archive(manifest, latest)
+    archived = pages.seed_page_archive(manifest, latest)
+    return archived.select("seed_id", "page_no", "page_id", "fetched_at", "html")

@@ -69,4 +69,4 @@ def seed_page_archive(manifest: DataFrame, archive: DataFrame) -> DataFrame:
         archive, (manifest.seed_id == archive.seed_id)
         & (manifest.page_no.cast("string") == archive.archive_no), "inner")
     return joined.select(manifest.seed_id, manifest.page_no, archive.page_id,
-                         archive.fetched_at, archive.html)
+                         archive.url, archive.fetched_at, archive.html)
