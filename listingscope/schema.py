@@ -30,6 +30,15 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 
+# A listing file line as replayed for the stream jobs: the record and the
+# time its card was scraped, the event time of the text streams.
+TIMED_LISTING_SCHEMA = T.StructType(
+    list(LISTING_SCHEMA.fields) + [T.StructField("scraped_at", T.TimestampType())])
+
+# Text form of the scrape time in listing files: ISO 8601 with microseconds
+# and the UTC offset, so the instant reads back exactly.
+SCRAPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # The record as the crawler writes it: every column text except the price.
 LISTING_TEXT_SCHEMA = T.StructType([
     T.StructField(c, T.DoubleType() if c == "price" else T.StringType())

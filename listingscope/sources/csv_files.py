@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.fields import or_missing
-from ..schema import INT_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA, RECORD_COLUMNS, TEXT_COLUMNS
+from ..schema import (INT_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA, RECORD_COLUMNS,
+                      SCRAPED_AT_FORMAT, TEXT_COLUMNS)
 
 CSV_OPTIONS = {
     "header": "true",
@@ -31,7 +32,8 @@ CSV_OPTIONS = {
 # empty field ``""`` is an empty text: Spark maps both to null unless the
 # null marker differs from the empty text, so it is set to a character that
 # never occurs in listing text.  Quoted fields may span lines.
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true",
+                "timestampFormat": SCRAPED_AT_FORMAT}
 
 
 def read_listing_csv(spark: SparkSession, path: str,
