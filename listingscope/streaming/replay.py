@@ -83,11 +83,12 @@ def _write_groups(root: str):
 def arrival_order(files: DataFrame) -> DataFrame:
     """Files with ``mtime_ms``: arrival time in ms, ties spread by file name.
 
-    Files arriving in the same millisecond get consecutive milliseconds in
-    file-name order; the window only groups files of one millisecond.
+    File systems keep modification times in milliseconds.  Files arriving
+    in the same millisecond get consecutive milliseconds in arrival, then
+    name, order; the window only groups the files of one millisecond.
     """
     ms = F.unix_millis("arrived_at")
-    tie = F.row_number().over(Window.partitionBy(ms).orderBy("file_name")) - 1
+    tie = F.row_number().over(Window.partitionBy(ms).orderBy("arrived_at", "file_name")) - 1
     return files.withColumn("mtime_ms", ms + tie)
 
 
