@@ -42,10 +42,6 @@ OVERALL_COLUMNS = ["total_properties", "avg_price", "avg_area_m2", "avg_price_pe
 RANGE_COLUMNS = ["min_price", "max_price", "price_range"]
 
 
-def _cols(by: Sequence[str]) -> list[Column]:
-    return [F.col(c) for c in by]
-
-
 def neighborhood_metrics(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Report 1: one row per neighborhood text (and ``by`` group)."""
     return clean.groupBy(*by, "neighborhood").agg(
@@ -153,12 +149,13 @@ def featured_from_extremes(extremes: DataFrame, by: Sequence[str] = ()) -> DataF
 def rows_at_extreme_price(clean: DataFrame) -> DataFrame:
     """Every clean row priced at the minimum or the maximum, ``is_max`` first.
 
-    The two bounds are scalar subqueries: Spark computes them once and
-    compares each row with the two values, with no join and nothing
-    collected by the caller.
+    The two bounds come from one scalar subquery: Spark computes it once
+    (one extra scan, aggregated partially) and compares each row with the
+    two values, with no join and nothing collected by the caller.
     """
-    low = clean.select(F.min("price")).scalar()
-    high = clean.select(F.max("price")).scalar()
+    bounds = clean.select(F.struct(F.min("price").alias("low"),
+                                   F.max("price").alias("high"))).scalar()
+    low, high = bounds.getField("low"), bounds.getField("high")
     return (clean.filter((F.col("price") == low) | (F.col("price") == high))
             .select((F.col("price") == high).alias("is_max"), *CLEAN_COLUMNS))
 
