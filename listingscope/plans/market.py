@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.formatting import format_currency, format_decimal
-from ..operators import report
+from ..operators import listings, report
 from ..operators.clean import clean_listings, is_valid, rejected_listings
 from ..session import run_dir
 from ..sources.csv_files import typed_listings
@@ -176,3 +176,13 @@ def record_counts(spark: SparkSession, folder: str) -> DataFrame:
     total = per_file.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"))
     return logged.unionByName(total.select(F.lit(None).cast("string").alias("file_name"),
                                            "raw_rows"))
+
+
+def publisher_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean listings per publisher, spellings that differ in case or accents merged."""
+    return listings.publisher_activity(clean(spark, folder))
+
+
+def relisted_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings seen in several sightings (same URL) at more than one price."""
+    return listings.relisted_price_changes(listing_rows(spark, folder))

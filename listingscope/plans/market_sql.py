@@ -194,3 +194,27 @@ LEFT JOIN (SELECT file_name, count(*) AS n FROM listing_rows GROUP BY file_name)
 UNION ALL
 SELECT NULL AS file_name, CAST(count(*) AS BIGINT) AS raw_rows FROM listing_rows
 """
+
+PUBLISHER_ACTIVITY_SQL = f"""
+SELECT publisher_key, sum(n) AS listings, sum(price_sum) / sum(n) AS avg_price,
+       count(DISTINCT neighborhood) AS neighborhoods, count(DISTINCT publisher) AS spellings
+FROM (
+  SELECT publisher, neighborhood, count(*) AS n, sum(price) AS price_sum,
+         trim(regexp_replace(lower(strip_accents(publisher)), '\\s+', ' ', 'g')) AS publisher_key
+  FROM ({CLEAN_LISTINGS_SQL})
+  WHERE publisher IS NOT NULL AND publisher <> 'N/A'
+  GROUP BY publisher, neighborhood
+) GROUP BY publisher_key
+"""
+
+RELISTED_PRICE_CHANGES_SQL = """
+SELECT url,
+       arg_min(scraped_at, (scraped_at, file_name, price)) AS first_scraped_at,
+       arg_min(price, (scraped_at, file_name, price)) AS first_price,
+       arg_max(scraped_at, (scraped_at, file_name, price)) AS last_scraped_at,
+       arg_max(price, (scraped_at, file_name, price)) AS last_price,
+       count(*) AS sightings, count(DISTINCT price) AS distinct_prices
+FROM listing_rows
+WHERE url IS NOT NULL AND url <> 'N/A' AND price IS NOT NULL AND NOT isnan(price)
+GROUP BY url HAVING count(DISTINCT price) > 1
+"""

@@ -88,7 +88,15 @@ class PerFileReport:
         files = batch_files(batch)
         if not files:
             return
-        rows = read_arrived_files(spark, [p for p, _ in files], self.schema)
+        # The batch's files are read once; the log and the reports both use them.
+        rows = read_arrived_files(spark, [p for p, _ in files], self.schema).cache()
+        try:
+            self._process(spark, files, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _process(self, spark: SparkSession, files: list, rows: DataFrame,
+                 batch_id: int) -> None:
         names = spark.createDataFrame([(file_name_of(p), t) for p, t in files],
                                       "file_name string, arrived_at timestamp")
         entries = (names.join(file_totals(rows), "file_name", "left")

@@ -35,6 +35,8 @@ CASES = [
     ("pf_featured", market.per_file_featured_listings, sql.PER_FILE_FEATURED_LISTINGS_SQL),
     ("pf_counts", market.per_file_record_counts, sql.PER_FILE_RECORD_COUNTS_SQL),
     ("record_counts", market.record_counts, sql.RECORD_COUNTS_SQL),
+    ("publishers", market.publisher_activity, sql.PUBLISHER_ACTIVITY_SQL),
+    ("relisted", market.relisted_price_changes, sql.RELISTED_PRICE_CHANGES_SQL),
 ]
 
 
