@@ -127,3 +127,14 @@ def test_summary_tables_equal_direct_reports(spark, small):
     assert_rows_close(spark_rows(tables["price_range"]), spark_rows(report.price_range(clean)))
     assert_rows_close(spark_rows(tables["top_neighborhoods"]), spark_rows(
         report.top_neighborhoods(report.neighborhood_metrics(clean))))
+
+
+def test_display_formatting(spark):
+    from listingscope.functions.formatting import display_table, format_currency
+    df = spark.createDataFrame([(1234567.5, 1234.25, 3), (None, None, 1), (0.5, 0.05, 2)],
+                               "avg_price double, avg_area_m2 double, total_properties int")
+    got = [tuple(r) for r in display_table(df).collect()]
+    # Half away from zero: 1234567.5 -> 1,234,568 and 0.5 -> 1.
+    assert got == [("$1,234,568", "1,234.3", 3), (None, None, 1), ("$1", "0.1", 2)]
+    neg = spark.createDataFrame([(-2.5,)], "v double").select(format_currency(F.col("v")))
+    assert neg.first()[0] == "$-3"
