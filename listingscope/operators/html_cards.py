@@ -264,7 +264,9 @@ def spread(pages: DataFrame) -> DataFrame:
     A few large Parquet files can scan as fewer partitions than there are
     cores, which would leave the parser on one core.  Only then are the
     pages dealt round-robin over the default parallelism; a large input
-    already scans as many partitions and is left as it is.
+    already scans as many partitions and is left as it is.  Meant for a
+    direct table scan: counting partitions is free there, while on a plan
+    with a shuffle it would run that shuffle early.
     """
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < parallelism:
@@ -272,15 +274,18 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def extract_cards(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+def extract_cards(pages: DataFrame, keep: tuple[str, ...] = ("page_id",),
+                  spread_scan: bool = True) -> DataFrame:
     """One row per card: the ``keep`` columns, ``card_pos``, raw fields, ``error``.
 
     A page or card that fails to parse gives a row with ``error`` set (and
     ``card_pos`` null for a whole page); the other pages go on.  Null HTML
-    and pages without cards give no rows.
+    and pages without cards give no rows.  ``spread_scan`` spreads a direct
+    table scan over the cores (see ``spread``); pass False for derived pages.
     """
     keep = list(keep)
-    source = spread(pages.select(*keep, "html"))
+    source = pages.select(*keep, "html")
+    source = spread(source) if spread_scan else source
     schema = T.StructType([source.schema[c] for c in keep] + list(CARD_FIELDS.fields))
     return source.mapInPandas(lambda it: _extract_batches(it, keep), schema)
 

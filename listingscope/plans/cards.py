@@ -23,9 +23,10 @@ from ..sources import pages as page_archive
 from ..sources.tables import crawl_seeds, result_pages
 
 
-def raw_cards(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+def raw_cards(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"),
+              from_scan: bool = True) -> DataFrame:
     """Cards that extracted cleanly, keeping the page URL for links."""
-    cards = extract_cards(pages, keep=keep)
+    cards = extract_cards(pages, keep=keep, spread_scan=from_scan)
     return cards.filter(F.col("error").isNull()).drop("error")
 
 
@@ -147,7 +148,7 @@ def archived_page_listings(spark: SparkSession, folder: str) -> DataFrame:
     page fetched twice is counted once.
     """
     latest = page_archive.latest_pages(result_pages(spark, folder))
-    return listing_records(raw_cards(latest), "page_id", "card_pos")
+    return listing_records(raw_cards(latest, from_scan=False), "page_id", "card_pos")
 
 
 def pages_to_market_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +175,7 @@ def scrape_pages_to_listings(spark: SparkSession, folder: str) -> DataFrame:
     manifest = page_archive.page_manifest(crawl_seeds(spark, folder))
     latest = page_archive.latest_pages(result_pages(spark, folder))
     archived = page_archive.seed_page_archive(manifest, latest)
-    cards = raw_cards(archived, keep=("seed_id", "page_no", "page_id", "url"))
+    cards = raw_cards(archived, keep=("seed_id", "page_no", "page_id", "url"), from_scan=False)
     records = listing_records(cards, "seed_id", "page_no")
     base = run_dir(spark, "crawl-export")
     per_page = os.path.join(base, "pages")
