@@ -12,9 +12,10 @@ import contextlib
 import os
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordered import with_positions
 from ..session import run_dir
 from ..sources.tables import listing_files, listing_rows
 from ..streaming import replay, report_jobs, text_jobs
@@ -107,12 +108,11 @@ def report_stream_restart(spark: SparkSession, folder: str,
     out = os.path.join(base, "reports")
     checkpoint = os.path.join(base, "checkpoint")
     files = _arrivals(spark, folder, (INCOMING,))
-    order = F.row_number().over(Window.orderBy("arrived_at", "file_name"))
-    ranked = files.withColumn("position", order)
+    ranked = with_positions(files, ["arrived_at", "file_name"])
     half = files.count() // 2
     rows = listing_rows(spark, folder)
-    for part in (ranked.filter(F.col("position") <= half),
-                 ranked.filter(F.col("position") > half)):
+    for part in (ranked.filter(F.col("position") < half),
+                 ranked.filter(F.col("position") >= half)):
         replay.replay(part.drop("position"), rows, root)
         run_to_end(lambda: report_jobs.start_per_file_report(
             spark, watch, out, checkpoint, files_per_batch))

@@ -17,12 +17,13 @@ import logging
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import report
 from ..operators.clean import clean_listings, guarded_area, is_valid
+from ..operators.ordered import with_positions, with_running
 from ..schema import TIMED_LISTING_SCHEMA
 from ..sources.csv_files import read_listing_csv
 from .sources import arrival_stream, file_name_of, listing_stream, read_arrived_files
@@ -30,6 +31,8 @@ from .sources import arrival_stream, file_name_of, listing_stream, read_arrived_
 log = logging.getLogger(__name__)
 
 BATCH_LOG = "batches"
+# Order in which a stream takes files: modification (arrival) time, then name.
+ARRIVAL_ORDER = ["arrived_at", "file_name"]
 TABLES = ["by_neighborhood", "overall", "price_range", "top_neighborhoods", "featured"]
 
 
@@ -219,11 +222,9 @@ def arrival_positions(batch_log: DataFrame) -> DataFrame:
     Files are numbered from 0 by arrival time, then name: the micro-batch
     number each file gets when the stream admits one file per batch.  The
     numbering does not depend on how many files the logging stream admitted
-    per batch.  The window runs over the log, one row per file.
+    per batch, and is computed without gathering the log in one task.
     """
-    order = Window.orderBy("arrived_at", "file_name")
-    return batch_log.drop("batch_id").withColumn(
-        "batch_id", (F.row_number().over(order) - 1).cast("bigint"))
+    return with_positions(batch_log.drop("batch_id"), ARRIVAL_ORDER, name="batch_id")
 
 
 def cumulative_history(batch_log: DataFrame) -> DataFrame:
@@ -232,23 +233,20 @@ def cumulative_history(batch_log: DataFrame) -> DataFrame:
     ``batch_id`` numbers the files from 0 in arrival order (arrival time,
     then name), which is the batch number a one-file-per-batch stream gives
     them.  Files with no rows, or with no clean rows so far, give no row.
-    The ordered window runs over the log, one row per file, not over rows.
+    The running sums are a distributed prefix scan over the log.
     """
-    order = Window.orderBy("arrived_at", "file_name")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = batch_log.select(
-        (F.row_number().over(order) - 1).cast("bigint").alias("batch_id"),
-        "file_name", "raw_rows",
-        F.sum("valid_rows").over(upto).alias("n"),
-        F.sum("price_sum").over(upto).alias("price_sum"),
-        F.sum("area_sum").over(upto).alias("area_sum"),
-        F.sum("price_per_m2_sum").over(upto).alias("price_per_m2_sum"))
+    running = with_running(batch_log.drop("batch_id"), ARRIVAL_ORDER, {
+        "n": ("valid_rows", "sum"),
+        "price_total": ("price_sum", "sum"),
+        "area_total": ("area_sum", "sum"),
+        "price_per_m2_total": ("price_per_m2_sum", "sum"),
+    }, position="batch_id")
     return (running.filter((F.col("raw_rows") > 0) & (F.col("n") > 0))
             .select("batch_id", "file_name",
                     F.col("n").cast("bigint").alias("total_properties"),
-                    (F.col("price_sum") / F.col("n")).alias("avg_price"),
-                    (F.col("area_sum") / F.col("n")).alias("avg_area_m2"),
-                    (F.col("price_per_m2_sum") / F.col("n")).alias("avg_price_per_m2")))
+                    (F.col("price_total") / F.col("n")).alias("avg_price"),
+                    (F.col("area_total") / F.col("n")).alias("avg_area_m2"),
+                    (F.col("price_per_m2_total") / F.col("n")).alias("avg_price_per_m2")))
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> StreamingQuery:

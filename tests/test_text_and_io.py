@@ -118,3 +118,19 @@ def test_normalize_name_cases(spark):
     df = spark.createDataFrame([(a,) for a, _ in NAME_CASES], "raw string")
     got = [r.name for r in df.select(fields.normalize_name(F.col("raw")).alias("name")).collect()]
     assert got == [b for _, b in NAME_CASES]
+
+
+def test_spark_schema_inference_of_a_csv_folder(spark):
+    from pyspark.sql import types as T
+    # Made-up listing rows: 'N/A' in rooms makes that column text.
+    rows = [("Casa, norte", 1.5e8, "Tunja", "Centro", "3", "2", "95", "P", "u"),
+            ("Lote", 2.0e8, "Tunja", "N/A", "N/A", "1", "120", "Q", "v")]
+    path = os.path.join(tempfile.mkdtemp(prefix="infer-"), "csv")
+    csv_files.write_listing_csv(spark.createDataFrame(rows, LISTING_TEXT_SCHEMA), path)
+    schema = csv_files.infer_csv_schema(spark, path)
+    kinds = {f.name: type(f.dataType) for f in schema.fields}
+    assert kinds["price"] is T.DoubleType
+    assert kinds["rooms"] is T.StringType
+    assert kinds["area_m2"] is T.IntegerType
+    with pytest.raises(ValueError):
+        csv_files.infer_csv_schema(spark, os.path.join(tempfile.mkdtemp(), "none"))
