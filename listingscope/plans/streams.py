@@ -27,7 +27,7 @@ SECOND = "incoming_b"
 # Files admitted per micro-batch where results do not depend on batch
 # boundaries (per-file reports, per-file logs).  Each micro-batch has a fixed
 # cost, so admitting one file at a time only adds overhead there.
-FILES_PER_BATCH = 256
+FILES_PER_BATCH = 1024
 
 # State partitions of the watermarked window streams.  Their state is the
 # open windows' word counts, which the watermark bounds to the last few
@@ -37,20 +37,44 @@ WINDOW_STATE_PARTITIONS = 2
 
 
 @contextlib.contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[None]:
-    """Shuffle width for a stateful stream while it starts.
-
-    A stateful stream keeps its state in as many partitions as the shuffle
-    width when it first starts, and the checkpoint fixes that number for
-    good.  Size it to the state, not to the session's batch default.
+def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Settings a stream takes with it when it starts.
+
+    A stream runs on a copy of the session made at start, so these only
+    need to hold while it starts.  The shuffle width is the number of state
+    partitions of a stateful stream, fixed for good by its checkpoint: size
+    it to the state, not to the session's batch default.  A micro-batch's
+    files are listed by a Spark job when there are many; one task per file
+    would cost more than the listing, so the job gets one task per core.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    parallelism = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or parallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism),
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """``stream_settings`` with ``n`` state partitions."""
+    return stream_settings(spark, n)
+
+
+def _started(spark: SparkSession, start, partitions: int | None = None):
+    """Start a query under ``stream_settings`` and run it to the end."""
+    with stream_settings(spark, partitions):
+        query = start()
+    return run_to_end(lambda: query)
 
 
 def _arrivals(spark: SparkSession, folder: str, dirs: tuple[str, ...]) -> DataFrame:
@@ -77,9 +101,9 @@ def per_file_market_report(spark: SparkSession, folder: str,
     """
     base = _replayed(spark, folder, "per-file-report")
     out = os.path.join(base, "reports")
-    run_to_end(lambda: report_jobs.start_per_file_report(
+    _started(spark, lambda: report_jobs.start_per_file_report(
         spark, os.path.join(base, "watch", INCOMING), out,
-        os.path.join(base, "checkpoint"), files_per_batch))
+        os.path.join(base, "checkpoint"), files_per_batch, log_empty_files=False))
     return _per_file_table(spark, out)
 
 
@@ -114,8 +138,8 @@ def report_stream_restart(spark: SparkSession, folder: str,
     for part in (ranked.filter(F.col("position") < half),
                  ranked.filter(F.col("position") >= half)):
         replay.replay(part.drop("position"), rows, root)
-        run_to_end(lambda: report_jobs.start_per_file_report(
-            spark, watch, out, checkpoint, files_per_batch))
+        _started(spark, lambda: report_jobs.start_per_file_report(
+            spark, watch, out, checkpoint, files_per_batch, log_empty_files=False))
     return _per_file_table(spark, out)
 
 
@@ -130,7 +154,7 @@ def stream_one_file_per_batch(spark: SparkSession, folder: str,
     """
     base = _replayed(spark, folder, "one-file-batches")
     out = os.path.join(base, "reports")
-    run_to_end(lambda: report_jobs.start_per_file_report(
+    _started(spark, lambda: report_jobs.start_per_file_report(
         spark, os.path.join(base, "watch", INCOMING), out,
         os.path.join(base, "checkpoint"), files_per_batch=files_per_batch, reports=False))
     batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
@@ -173,7 +197,7 @@ def cumulative_report_rescan(spark: SparkSession, folder: str) -> DataFrame:
     replay.remove_files(root, ((r.watch_dir, r.file_name)
                                for r in gone.select("watch_dir", "file_name").toLocalIterator()))
     out = os.path.join(base, "reports")
-    run_to_end(lambda: report_jobs.start_rescan_report(
+    _started(spark, lambda: report_jobs.start_rescan_report(
         spark, os.path.join(root, INCOMING), out, os.path.join(base, "checkpoint")))
     return _report_table(spark, out)
 
@@ -187,7 +211,7 @@ def cumulative_report_history(spark: SparkSession, folder: str,
     """
     base = _replayed(spark, folder, "report-history")
     out = os.path.join(base, "reports")
-    run_to_end(lambda: report_jobs.start_per_file_report(
+    _started(spark, lambda: report_jobs.start_per_file_report(
         spark, os.path.join(base, "watch", INCOMING), out, os.path.join(base, "checkpoint"),
         files_per_batch=files_per_batch, reports=False))
     return report_jobs.cumulative_history(
@@ -231,7 +255,7 @@ def stream_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed append-only table of every file arriving in either directory."""
     base = _replayed(spark, folder, "listing-ingest-stream", (INCOMING, SECOND))
     out = os.path.join(base, "listings")
-    run_to_end(lambda: text_jobs.start_listing_ingest(
+    _started(spark, lambda: text_jobs.start_listing_ingest(
         spark, os.path.join(base, "watch", "{" + INCOMING + "," + SECOND + "}"), out,
         os.path.join(base, "checkpoint")))
     return spark.read.parquet(out)

@@ -8,8 +8,10 @@ the arrival time, so a stream job over the directories takes the files in
 arrival order (ties by file name).  This lets the streaming jobs be run, or
 backfilled, from a recorded log.
 
-Files are written by the executors: rows are grouped by file and each
-group, one file's lines, is written by one task.  A file is first written
+Files are written by the executors: rows are hash-partitioned and sorted by
+file, and each task streams through its partition writing one file after
+another, so a file's lines are written by one task and no task holds more
+than the file it is writing.  A file is first written
 under a hidden name and then renamed, so a running stream never sees half a
 file.  The target must be a shared file system path that supports
 modification times (a POSIX mount); header-only files are written with just
@@ -60,23 +62,42 @@ def _text(value) -> str | None:
     return str(value)
 
 
-def _write_groups(root: str):
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        name = group["file_name"].iloc[0]
-        watch_dir = group["watch_dir"].iloc[0]
-        mtime_ms = int(group["mtime_ms"].iloc[0])
-        present = group[group["_present"].notna()]
-        records = [tuple(_text(v) for v in row)
-                   for row in present[FILE_COLUMNS].itertuples(index=False, name=None)]
+class _FileWriter:
+    """Writes one replayed file: hidden name first, then time and rename."""
+
+    def __init__(self, root: str, name: str, watch_dir: str, mtime_ms: int):
         folder = os.path.join(root, watch_dir)
         os.makedirs(folder, exist_ok=True)
-        target = os.path.join(folder, name)
-        hidden = os.path.join(folder, f".{name}.partial")
-        with open(hidden, "w", encoding="utf-8", newline="") as handle:
-            handle.write(csv_lines(records))
-        os.utime(hidden, ns=(mtime_ms * 1_000_000, mtime_ms * 1_000_000))
-        os.replace(hidden, target)
-        return pd.DataFrame({"file_name": [name], "rows": [len(records)]})
+        self.target = os.path.join(folder, name)
+        self.hidden = os.path.join(folder, f".{name}.partial")
+        self.name = name
+        self.mtime_ns = int(mtime_ms) * 1_000_000
+        self.records: list[tuple] = []
+
+    def close(self) -> tuple[str, int]:
+        with open(self.hidden, "w", encoding="utf-8", newline="") as handle:
+            handle.write(csv_lines(self.records))
+        os.utime(self.hidden, ns=(self.mtime_ns, self.mtime_ns))
+        os.replace(self.hidden, self.target)
+        return self.name, len(self.records)
+
+
+def _write_partitions(root: str):
+    """Write the files of one partition, whose rows arrive clustered by file."""
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done: list[tuple[str, int]] = []
+        current: _FileWriter | None = None
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                if current is None or row.file_name != current.name:
+                    if current is not None:
+                        done.append(current.close())
+                    current = _FileWriter(root, row.file_name, row.watch_dir, row.mtime_ms)
+                if pd.notna(row.line_present):
+                    current.records.append(tuple(_text(getattr(row, c)) for c in FILE_COLUMNS))
+        if current is not None:
+            done.append(current.close())
+        yield pd.DataFrame(done, columns=["file_name", "rows"])
     return write
 
 
@@ -104,10 +125,10 @@ def replay_files(files: DataFrame, rows: DataFrame, root: str) -> DataFrame:
     # the same value (NaN and infinities included) and null stays null.
     lines = rows.select("file_name", *[F.col(c).cast("string").alias(c) for c in RECORD_COLUMNS],
                         F.date_format("scraped_at", SCRAPED_AT_FORMAT).alias("scraped_at"),
-                        F.lit(1).alias("_present"))
+                        F.lit(1).alias("line_present"))
     joined = ordered.join(lines, "file_name", "left")
-    return joined.groupBy("file_name").applyInPandas(
-        _write_groups(root), "file_name string, rows long")
+    clustered = joined.repartition("file_name").sortWithinPartitions("file_name")
+    return clustered.mapInPandas(_write_partitions(root), "file_name string, rows long")
 
 
 def replay(files: DataFrame, rows: DataFrame, root: str) -> int:

@@ -88,26 +88,35 @@ class PerFileReport:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch_files(batch)
-        if not files:
-            return
-        # The batch's files are read once; the log and the reports both use them.
-        rows = read_arrived_files(spark, [p for p, _ in files], self.schema).cache()
+        if "path" in batch.columns:
+            # An arrival batch: file metadata only; read the files' rows once.
+            files = batch_files(batch)
+            if not files:
+                return
+            rows = read_arrived_files(spark, [p for p, _ in files], self.schema).cache()
+            names = spark.createDataFrame([(file_name_of(p), t) for p, t in files],
+                                          "file_name string, arrived_at timestamp")
+        else:
+            # A row batch: its rows carry their file; header-only files are absent.
+            rows, names = batch.cache(), None
         try:
-            self._process(spark, files, rows, batch_id)
+            self._process(rows, names, batch_id)
         finally:
             rows.unpersist()
 
-    def _process(self, spark: SparkSession, files: list, rows: DataFrame,
-                 batch_id: int) -> None:
-        names = spark.createDataFrame([(file_name_of(p), t) for p, t in files],
-                                      "file_name string, arrived_at timestamp")
-        entries = (names.join(file_totals(rows), "file_name", "left")
-                   .select("file_name", "arrived_at",
-                           F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-                           F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
-                           "price_sum", "area_sum", "price_per_m2_sum",
-                           F.current_timestamp().alias("processed_at")))
+    def _process(self, rows: DataFrame, names: DataFrame | None, batch_id: int) -> None:
+        totals = file_totals(rows)
+        if names is not None:
+            entries = names.join(totals, "file_name", "left")
+        else:
+            arrived = rows.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+            entries = arrived.join(totals, "file_name")
+        entries = entries.select(
+            "file_name", "arrived_at",
+            F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+            F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
+            "price_sum", "area_sum", "price_per_m2_sum",
+            F.current_timestamp().alias("processed_at"))
         write_batch_table(entries, os.path.join(self.out, BATCH_LOG), batch_id)
         if not self.reports:
             return
@@ -124,9 +133,17 @@ class PerFileReport:
 
 def start_per_file_report(spark: SparkSession, watch: str, out: str, checkpoint: str,
                           files_per_batch: int = 1, reports: bool = True,
-                          available_now: bool = True) -> StreamingQuery:
-    """Start the per-file report stream over the directory ``watch``."""
-    stream = arrival_stream(spark, watch, files_per_batch)
+                          available_now: bool = True,
+                          log_empty_files: bool = True) -> StreamingQuery:
+    """Start the per-file report stream over the directory ``watch``.
+
+    With ``log_empty_files`` the stream watches file arrivals, so the batch
+    log names header-only files too, and reads each batch's files itself.
+    Without it the stream reads rows directly, saving that second read;
+    header-only files, which have no report anyway, are then not logged.
+    """
+    stream = (arrival_stream(spark, watch, files_per_batch) if log_empty_files
+              else listing_stream(spark, watch, max_files_per_trigger=files_per_batch))
     writer = (stream.writeStream.foreachBatch(PerFileReport(out, reports))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -23,7 +23,7 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 def listing_stream(spark: SparkSession, path: str, schema: T.StructType = TIMED_LISTING_SCHEMA,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of listing files as they arrive, with the ``file_name`` of each.
+    """Rows of listing files as they arrive, with ``file_name`` and ``arrived_at``.
 
     Files are taken in modification-time order.  With
     ``max_files_per_trigger`` each micro-batch admits at most that many
@@ -34,7 +34,10 @@ def listing_stream(spark: SparkSession, path: str, schema: T.StructType = TIMED_
     reader = spark.readStream.options(**READ_OPTIONS).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
+    return reader.csv(path).withColumns({
+        "file_name": F.col("_metadata.file_name"),
+        "arrived_at": F.col("_metadata.file_modification_time"),
+    })
 
 
 def arrival_stream(spark: SparkSession, path: str,
