@@ -17,7 +17,7 @@ from ..operators import report
 from ..operators.clean import clean_listings
 from ..operators.html_cards import count_cards, extract_cards
 from ..schema import RECORD_COLUMNS
-from ..session import run_dir
+from ..session import bounded_listing, run_dir
 from ..sources import csv_files
 from ..sources import pages as page_archive
 from ..sources.tables import crawl_seeds, result_pages
@@ -182,7 +182,8 @@ def scrape_pages_to_listings(spark: SparkSession, folder: str) -> DataFrame:
     if not csv_files.write_listing_csv(records, per_page, partition_by=["seed_id", "page_no"]):
         return spark.createDataFrame([], EXPORT_SCHEMA).select("seed_id", "page_no",
                                                                *RECORD_COLUMNS)
-    written = csv_files.read_listing_csv(spark, per_page, EXPORT_SCHEMA)
+    with bounded_listing(spark):
+        written = csv_files.read_listing_csv(spark, per_page, EXPORT_SCHEMA)
     csv_files.write_listing_csv(written.select(*RECORD_COLUMNS),
                                 os.path.join(base, "listings_all"))
     return written.select("seed_id", "page_no", *RECORD_COLUMNS)

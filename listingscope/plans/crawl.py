@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..session import run_dir
+from ..session import bounded_listing, run_dir
 from ..sources import pages
 from ..sources.tables import crawl_seeds, result_pages
 
@@ -37,7 +37,8 @@ def page_archive_latest(spark: SparkSession, folder: str) -> DataFrame:
     latest = pages.latest_pages(result_pages(spark, folder))
     path = os.path.join(run_dir(spark, "page-archive"), "archive")
     pages.write_page_archive(latest, path)
-    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    with bounded_listing(spark):
+        stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     return stored.select("seed_id", "archive_no", "page_id", "url", "fetched_at", "html")
 
 

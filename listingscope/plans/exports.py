@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import LISTING_TEXT_SCHEMA, RECORD_COLUMNS
-from ..session import run_dir
+from ..session import bounded_listing, run_dir
 from ..sources import csv_files
 from ..sources.tables import listing_files, listing_rows
 
@@ -83,5 +83,6 @@ def csv_per_page_export(spark: SparkSession, folder: str) -> DataFrame:
     if not csv_files.write_listing_csv(export, path, partition_by=["seed_id", "page_no"]):
         return spark.createDataFrame([], PAGE_EXPORT_SCHEMA).select(
             "seed_id", "page_no", *RECORD_COLUMNS)
-    stored = csv_files.read_listing_csv(spark, path, PAGE_EXPORT_SCHEMA)
+    with bounded_listing(spark):
+        stored = csv_files.read_listing_csv(spark, path, PAGE_EXPORT_SCHEMA)
     return stored.select("seed_id", "page_no", *RECORD_COLUMNS)

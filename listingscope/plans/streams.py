@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordered import with_positions
-from ..session import run_dir
+from ..session import bounded_listing, run_dir
 from ..sources.tables import listing_files, listing_rows
 from ..streaming import replay, report_jobs, text_jobs
 from ..streaming.report_jobs import run_to_end
@@ -113,8 +113,10 @@ def _per_file_table(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame(
             [], "file_name string, neighborhood string, property_count bigint, "
                 "avg_price double, avg_price_per_m2 double")
-    return spark.read.parquet(path).select("file_name", "neighborhood", "property_count",
-                                           "avg_price", "avg_price_per_m2")
+    with bounded_listing(spark):
+        table = spark.read.parquet(path)
+    return table.select("file_name", "neighborhood", "property_count",
+                        "avg_price", "avg_price_per_m2")
 
 
 def report_stream_restart(spark: SparkSession, folder: str,
@@ -157,7 +159,8 @@ def stream_one_file_per_batch(spark: SparkSession, folder: str,
     _started(spark, lambda: report_jobs.start_per_file_report(
         spark, os.path.join(base, "watch", INCOMING), out,
         os.path.join(base, "checkpoint"), files_per_batch=files_per_batch, reports=False))
-    batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
+    with bounded_listing(spark):
+        batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
     return report_jobs.arrival_positions(batch_log).select("batch_id", "file_name", "raw_rows")
 
 
@@ -214,8 +217,9 @@ def cumulative_report_history(spark: SparkSession, folder: str,
     _started(spark, lambda: report_jobs.start_per_file_report(
         spark, os.path.join(base, "watch", INCOMING), out, os.path.join(base, "checkpoint"),
         files_per_batch=files_per_batch, reports=False))
-    return report_jobs.cumulative_history(
-        spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG)))
+    with bounded_listing(spark):
+        batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
+    return report_jobs.cumulative_history(batch_log)
 
 
 def _window_counts(spark: SparkSession, folder: str, name: str,

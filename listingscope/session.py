@@ -8,9 +8,11 @@ temporary folder is only acceptable when Spark runs in local mode.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,27 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextlib.contextmanager
+def bounded_listing(spark: SparkSession) -> Iterator[None]:
+    """List many folders with one task per core rather than one per folder.
+
+    Reading a table written as thousands of partition folders (one per
+    page, one per batch) lists them with a Spark job; by default it starts
+    a task per folder, which costs more than the listing itself.  The
+    folders are listed when the DataFrame is created, so this only needs to
+    hold around ``spark.read``.
+    """
+    before = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, before)
