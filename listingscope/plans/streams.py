@@ -82,14 +82,50 @@ def _arrivals(spark: SparkSession, folder: str, dirs: tuple[str, ...]) -> DataFr
     return files.filter(F.col("watch_dir").isin(*dirs))
 
 
-def _replayed(spark: SparkSession, folder: str, name: str,
-              dirs: tuple[str, ...] = (INCOMING,)) -> str:
-    base = run_dir(spark, name)
-    root = os.path.join(base, "watch")
+# Replays already written in this session, by tables and directories.  A
+# stream only reads its watched directories, so jobs over the same arrival
+# log can share one replay; each job keeps its own checkpoint and output.
+_REPLAYS: dict[tuple, str] = {}
+
+
+def _tables_version(folder: str) -> tuple:
+    stamps = []
+    for name in ("listing_files", "listing_rows"):
+        path = os.path.join(folder, f"{name}.parquet")
+        stamps.append(os.path.getmtime(path) if os.path.exists(path) else None)
+    return tuple(stamps)
+
+
+def _replay_into(spark: SparkSession, folder: str, root: str, dirs: tuple[str, ...]) -> None:
     replay.replay(_arrivals(spark, folder, dirs), listing_rows(spark, folder), root)
     for d in dirs:
         os.makedirs(os.path.join(root, d), exist_ok=True)
-    return base
+
+
+def _shared_watch(spark: SparkSession, folder: str, dirs: tuple[str, ...]) -> str:
+    """Watched directories holding the replayed files, shared within a session."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), dirs,
+           _tables_version(folder))
+    root = _REPLAYS.get(key)
+    if root is None or not all(os.path.isdir(os.path.join(root, d)) for d in dirs):
+        root = os.path.join(run_dir(spark, "replay"), "watch")
+        _replay_into(spark, folder, root, dirs)
+        _REPLAYS[key] = root
+    return root
+
+
+def _replayed(spark: SparkSession, folder: str, name: str,
+              dirs: tuple[str, ...] = (INCOMING,), shared: bool = True) -> tuple[str, str]:
+    """``(watch root, run folder)``: replayed files and a fresh folder for outputs.
+
+    Jobs that change the watched files (deleting some) ask for their own copy.
+    """
+    base = run_dir(spark, name)
+    if shared:
+        return _shared_watch(spark, folder, dirs), base
+    root = os.path.join(base, "watch")
+    _replay_into(spark, folder, root, dirs)
+    return root, base
 
 
 def per_file_market_report(spark: SparkSession, folder: str,
@@ -99,10 +135,10 @@ def per_file_market_report(spark: SparkSession, folder: str,
     Files are grouped inside each micro-batch, so each file's report is the
     one a one-file-per-batch stream gives, whatever the admission.
     """
-    base = _replayed(spark, folder, "per-file-report")
+    watch, base = _replayed(spark, folder, "per-file-report")
     out = os.path.join(base, "reports")
     _started(spark, lambda: report_jobs.start_per_file_report(
-        spark, os.path.join(base, "watch", INCOMING), out,
+        spark, os.path.join(watch, INCOMING), out,
         os.path.join(base, "checkpoint"), files_per_batch, log_empty_files=False))
     return _per_file_table(spark, out)
 
@@ -154,10 +190,10 @@ def stream_one_file_per_batch(spark: SparkSession, folder: str,
     position in arrival order, so the stream can admit several files per
     batch and still give each file the number a one-file-per-batch run does.
     """
-    base = _replayed(spark, folder, "one-file-batches")
+    watch, base = _replayed(spark, folder, "one-file-batches")
     out = os.path.join(base, "reports")
     _started(spark, lambda: report_jobs.start_per_file_report(
-        spark, os.path.join(base, "watch", INCOMING), out,
+        spark, os.path.join(watch, INCOMING), out,
         os.path.join(base, "checkpoint"), files_per_batch=files_per_batch, reports=False))
     with bounded_listing(spark):
         batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
@@ -166,11 +202,11 @@ def stream_one_file_per_batch(spark: SparkSession, folder: str,
 
 def cumulative_market_report(spark: SparkSession, folder: str) -> DataFrame:
     """Final by-neighborhood table of the incremental cumulative stream."""
-    base = _replayed(spark, folder, "cumulative-report")
+    watch, base = _replayed(spark, folder, "cumulative-report")
     out = os.path.join(base, "reports")
     with state_partitions(spark):
         query = report_jobs.start_cumulative_report(
-            spark, os.path.join(base, "watch", INCOMING), out, os.path.join(base, "checkpoint"))
+            spark, os.path.join(watch, INCOMING), out, os.path.join(base, "checkpoint"))
     run_to_end(lambda: query)
     return _report_table(spark, out)
 
@@ -192,8 +228,7 @@ def cumulative_report_rescan(spark: SparkSession, folder: str) -> DataFrame:
     watched directory before the stream runs, so the final reread misses
     them, as a live deployment would.
     """
-    base = _replayed(spark, folder, "rescan-report")
-    root = os.path.join(base, "watch")
+    root, base = _replayed(spark, folder, "rescan-report", shared=False)
     files = _arrivals(spark, folder, (INCOMING,))
     last = files.select(F.max("arrived_at")).scalar()
     gone = files.filter(F.col("deleted_at").isNotNull() & (F.col("deleted_at") <= last))
@@ -212,10 +247,10 @@ def cumulative_report_history(spark: SparkSession, folder: str,
     The stream logs each file's mergeable totals; the statistics after each
     file are running sums over that log in arrival order.
     """
-    base = _replayed(spark, folder, "report-history")
+    watch, base = _replayed(spark, folder, "report-history")
     out = os.path.join(base, "reports")
     _started(spark, lambda: report_jobs.start_per_file_report(
-        spark, os.path.join(base, "watch", INCOMING), out, os.path.join(base, "checkpoint"),
+        spark, os.path.join(watch, INCOMING), out, os.path.join(base, "checkpoint"),
         files_per_batch=files_per_batch, reports=False))
     with bounded_listing(spark):
         batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
@@ -224,8 +259,8 @@ def cumulative_report_history(spark: SparkSession, folder: str,
 
 def _window_counts(spark: SparkSession, folder: str, name: str,
                    dirs: tuple[str, ...]) -> DataFrame:
-    base = _replayed(spark, folder, name, dirs)
-    watch = os.path.join(base, "watch", "{" + ",".join(dirs) + "}")
+    root, base = _replayed(spark, folder, name, dirs)
+    watch = os.path.join(root, "{" + ",".join(dirs) + "}")
     out = os.path.join(base, "counts")
     with state_partitions(spark, WINDOW_STATE_PARTITIONS):
         query = text_jobs.start_window_word_counts(
@@ -246,21 +281,21 @@ def stream_union_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_distinct_digit_words(spark: SparkSession, folder: str) -> DataFrame:
     """Digit-bearing words, each emitted once, from the main directory's stream."""
-    base = _replayed(spark, folder, "digit-words")
+    watch, base = _replayed(spark, folder, "digit-words")
     out = os.path.join(base, "words")
     with state_partitions(spark):
         query = text_jobs.start_distinct_digit_words(
-            spark, os.path.join(base, "watch", INCOMING), out, os.path.join(base, "checkpoint"))
+            spark, os.path.join(watch, INCOMING), out, os.path.join(base, "checkpoint"))
     run_to_end(lambda: query)
     return spark.read.parquet(out).select("word")
 
 
 def stream_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed append-only table of every file arriving in either directory."""
-    base = _replayed(spark, folder, "listing-ingest-stream", (INCOMING, SECOND))
+    root, base = _replayed(spark, folder, "listing-ingest-stream", (INCOMING, SECOND))
     out = os.path.join(base, "listings")
     _started(spark, lambda: text_jobs.start_listing_ingest(
-        spark, os.path.join(base, "watch", "{" + INCOMING + "," + SECOND + "}"), out,
+        spark, os.path.join(root, "{" + INCOMING + "," + SECOND + "}"), out,
         os.path.join(base, "checkpoint")))
     return spark.read.parquet(out)
 
@@ -284,8 +319,7 @@ def text_stream_analytics(spark: SparkSession, folder: str,
     dedicated window-count queries).  Returns the outputs in one table,
     ``output`` naming the stream.
     """
-    base = _replayed(spark, folder, "text-streams", (INCOMING, SECOND))
-    root = os.path.join(base, "watch")
+    root, base = _replayed(spark, folder, "text-streams", (INCOMING, SECOND))
     both = os.path.join(root, "{" + INCOMING + "," + SECOND + "}")
     with state_partitions(spark, WINDOW_STATE_PARTITIONS):
         queries = {
