@@ -1,4 +1,4 @@
-"""Reference SQL for the crawl queries in ``crawl.py``, for checking with DuckDB."""
+"""Expected-result SQL for the crawl queries in ``crawl.py``, for checking with DuckDB."""
 
 PAGE_MANIFEST_SQL = """
 SELECT seed_id, CAST(page_no AS INTEGER) AS page_no,

@@ -1,4 +1,4 @@
-"""Reference SQL for the export and ingest queries in ``exports.py``."""
+"""Expected-result SQL for the export and ingest queries in ``exports.py``."""
 
 _RECORD = "title, price, location, neighborhood, rooms, bathrooms, area_m2, publisher, url"
 

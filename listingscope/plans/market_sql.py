@@ -1,4 +1,4 @@
-"""Reference SQL for the market report queries, for checking them with DuckDB.
+"""Expected-result SQL for the market report queries, for checking them with DuckDB.
 
 Each constant states in plain SQL what the query of the same name in
 ``market.py`` returns, over the tables registered as views under their own

@@ -1,4 +1,4 @@
-"""Reference SQL for the stream queries in ``streams.py``, for checking with DuckDB.
+"""Expected-result SQL for the stream queries in ``streams.py``, for checking with DuckDB.
 
 These state what each stream job's output must be once every replayed file
 has been processed, in terms of the tables alone.

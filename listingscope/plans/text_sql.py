@@ -1,4 +1,4 @@
-"""Reference SQL for the text queries in ``text.py``, for checking with DuckDB."""
+"""Expected-result SQL for the text queries in ``text.py``, for checking with DuckDB."""
 
 _SPLIT = "regexp_split_to_array({col}, '[ \\t\\n\\v\\f\\r]+')"
 

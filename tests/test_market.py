@@ -1,4 +1,4 @@
-"""Market report queries against their reference SQL, plus worked cases."""
+"""Market report queries against their expected-result SQL, plus worked cases."""
 
 from __future__ import annotations
 
@@ -40,10 +40,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,query,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, small, odd, name, query, reference):
+@pytest.mark.parametrize("name,query,expected_sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, small, odd, name, query, expected_sql):
     for folder in (small, odd):
-        assert_same(query(spark, folder), folder, reference)
+        assert_same(query(spark, folder), folder, expected_sql)
 
 
 def _rows(spark, records):
