@@ -36,8 +36,15 @@ FILES_PER_BATCH = 1024
 WINDOW_STATE_PARTITIONS = 2
 
 
+# State store for state that grows without bound: kept on local disk by
+# RocksDB instead of in the JVM heap.
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
 @contextlib.contextmanager
-def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+def stream_settings(spark: SparkSession, state_partitions: int | None = None,
+                    large_state: bool = False) -> Iterator[None]:
     """Settings a stream takes with it when it starts.
 
     A stream runs on a copy of the session made at start, so these only
@@ -46,12 +53,15 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None) ->
     it to the state, not to the session's batch default.  A micro-batch's
     files are listed by a Spark job when there are many; one task per file
     would cost more than the listing, so the job gets one task per core.
+    ``large_state`` keeps the state in RocksDB, for state that only grows.
     """
     parallelism = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.shuffle.partitions": str(state_partitions or parallelism),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism),
     }
+    if large_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -283,7 +293,7 @@ def stream_distinct_digit_words(spark: SparkSession, folder: str) -> DataFrame:
     """Digit-bearing words, each emitted once, from the main directory's stream."""
     watch, base = _replayed(spark, folder, "digit-words")
     out = os.path.join(base, "words")
-    with state_partitions(spark):
+    with stream_settings(spark, large_state=True):
         query = text_jobs.start_distinct_digit_words(
             spark, os.path.join(watch, INCOMING), out, os.path.join(base, "checkpoint"))
     run_to_end(lambda: query)
