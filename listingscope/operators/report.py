@@ -37,11 +37,6 @@ TIE_BREAK_COLUMNS = ["title", "neighborhood", "area_m2", "publisher", "price_per
 CHEAPEST = "cheapest"
 MOST_EXPENSIVE = "most_expensive"
 
-METRIC_COLUMNS = ["neighborhood", "property_count", "avg_price", "avg_price_per_m2"]
-OVERALL_COLUMNS = ["total_properties", "avg_price", "avg_area_m2", "avg_price_per_m2"]
-RANGE_COLUMNS = ["min_price", "max_price", "price_range"]
-
-
 def neighborhood_metrics(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Report 1: one row per neighborhood text (and ``by`` group)."""
     return clean.groupBy(*by, "neighborhood").agg(

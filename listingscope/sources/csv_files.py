@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.fields import or_missing
-from ..schema import (INT_COLUMNS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA, RECORD_COLUMNS,
+from ..schema import (INT_COLUMNS, LISTING_SCHEMA, RECORD_COLUMNS,
                       SCRAPED_AT_FORMAT, TEXT_COLUMNS)
 
 CSV_OPTIONS = {
@@ -171,6 +171,3 @@ def quarantined(typed: DataFrame) -> DataFrame:
     """Rows with at least one value that did not fit its declared type."""
     return typed.filter(F.size("bad_fields") > 0)
 
-
-def listing_text_schema_with(*extra: T.StructField) -> T.StructType:
-    return T.StructType(list(LISTING_TEXT_SCHEMA.fields) + list(extra))

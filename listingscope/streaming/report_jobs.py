@@ -33,7 +33,6 @@ log = logging.getLogger(__name__)
 BATCH_LOG = "batches"
 # Order in which a stream takes files: modification (arrival) time, then name.
 ARRIVAL_ORDER = ["arrived_at", "file_name"]
-TABLES = ["by_neighborhood", "overall", "price_range", "top_neighborhoods", "featured"]
 
 
 def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
