@@ -112,13 +112,14 @@ def formatted_overall_stats(spark: SparkSession, folder: str) -> DataFrame:
 # Per-file reports: the report of each arriving file over its own rows.
 #
 # A file's report depends on that file's rows alone, so grouping by file name
-# gives exactly what a one-file-per-batch stream reports, in one pass.  The
-# clean rows are hash-partitioned by file once; the aggregation by (file,
-# neighborhood) and the per-file ranking window both reuse that partitioning.
+# gives exactly what a one-file-per-batch stream reports, in one pass.  Rows
+# are not hash-partitioned by file up front: a file holding a large share of
+# the rows would then sit in one task.  The (file, neighborhood) aggregates
+# combine map-side first, and only those small rows move for the ranking.
 
 def _incoming_clean(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows_of_files(listing_rows(spark, folder), incoming_files(spark, folder))
-    return clean_listings(rows, keep=["file_name"]).repartition("file_name")
+    return clean_listings(rows, keep=["file_name"])
 
 
 def per_file_neighborhood_metrics(spark: SparkSession, folder: str) -> DataFrame:
