@@ -196,3 +196,26 @@ def test_replayed_csv_field_reads_back(spark, value):
     from listingscope.sources.csv_files import read_listing_csv
     got = read_listing_csv(spark, path, TIMED_LISTING_SCHEMA).collect()
     assert got[0].title == value
+
+
+def test_text_streams_run_side_by_side(spark, small):
+    from listingscope.plans import streams
+    got = streams.text_stream_analytics(spark, small)
+    outputs = {r.output: r["count"] for r in got.groupBy("output").count().collect()}
+    assert set(outputs) == {"window_counts", "union_counts", "digit_words"}
+    # The merged stream sees every file the main-directory stream sees.
+    assert outputs["union_counts"] >= outputs["window_counts"]
+
+
+def test_late_row_still_counts_in_a_window_the_watermark_has_not_closed(spark):
+    # Batch 3 sees watermark 140 - 30 = 110.  A row at 108 is at or before it:
+    # Spark drops it from [100, 110), which that watermark has closed, but
+    # still counts it in [105, 115), which is open.
+    names = ["f0.csv", "f1.csv", "f2.csv", "f3.csv"]
+    files = arrivals(spark, names)
+    rows = spark.createDataFrame([listing("f0.csv", 100, "a"), listing("f1.csv", 140, "b"),
+                                  listing("f2.csv", 150, "c"), listing("f3.csv", 108, "late")],
+                                 ROWS)
+    got = [g for g in window_counts(spark, files, rows) if g[1] == "late"]
+    assert got == [(105, "late", 1)]
+    assert [r.title for r in text_jobs.late_rows(rows, files).collect()] == ["late"]
