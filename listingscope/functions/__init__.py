@@ -1,0 +1 @@
+"""Column expressions: field parsing, neighborhood names, words, display formatting."""

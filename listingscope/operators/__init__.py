@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, the market report, text analytics, card extraction."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over watched directories of listing CSV files."""
