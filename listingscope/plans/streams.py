@@ -27,7 +27,7 @@ SECOND = "incoming_b"
 # Files admitted per micro-batch where results do not depend on batch
 # boundaries (per-file reports, per-file logs).  Each micro-batch has a fixed
 # cost, so admitting one file at a time only adds overhead there.
-FILES_PER_BATCH = 1024
+FILES_PER_BATCH = 4096
 
 # State partitions of the watermarked window streams.  Their state is the
 # open windows' word counts, which the watermark bounds to the last few
