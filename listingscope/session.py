@@ -64,6 +64,8 @@ def work_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at a folder that "
                 "every executor can reach")
         path = tempfile.mkdtemp(prefix="listingscope-")
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder.
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
