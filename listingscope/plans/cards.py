@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import fields
 from ..operators import report
 from ..operators.clean import clean_listings
-from ..operators.html_cards import count_cards, extract_cards
+from ..operators.html_cards import count_cards, extract_cards, spread
 from ..schema import RECORD_COLUMNS
 from ..session import bounded_listing, run_dir
 from ..sources import csv_files
@@ -147,7 +147,7 @@ def archived_page_listings(spark: SparkSession, folder: str) -> DataFrame:
     Re-fetches of a page are reduced to the latest before parsing, so a
     page fetched twice is counted once.
     """
-    latest = page_archive.latest_pages(result_pages(spark, folder))
+    latest = page_archive.latest_pages(spread(result_pages(spark, folder)))
     return listing_records(raw_cards(latest, from_scan=False), "page_id", "card_pos")
 
 
@@ -173,7 +173,7 @@ def scrape_pages_to_listings(spark: SparkSession, folder: str) -> DataFrame:
     consolidated data set.  Returns the per-page rows as written.
     """
     manifest = page_archive.page_manifest(crawl_seeds(spark, folder))
-    latest = page_archive.latest_pages(result_pages(spark, folder))
+    latest = page_archive.latest_pages(spread(result_pages(spark, folder)))
     archived = page_archive.seed_page_archive(manifest, latest)
     cards = raw_cards(archived, keep=("seed_id", "page_no", "page_id", "url"), from_scan=False)
     records = listing_records(cards, "seed_id", "page_no")

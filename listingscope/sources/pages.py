@@ -40,16 +40,23 @@ def archive_number(url: Column) -> Column:
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest successful fetch per ``(seed_id, archive_no)``.
 
-    Latest by fetch time, ties by the larger page id.  ``max_by`` keeps one
-    candidate per group in each partial aggregate, so even a page fetched
-    very often is never gathered whole, and the HTML travels through the
-    shuffle once per group and task instead of once per fetch.
+    Latest by fetch time, ties by the larger page id.  HTML is most of the
+    data, so it is not shuffled to pick the winners: the winner of each page
+    is found from narrow columns (ids, URL, time), the fetches it supersedes
+    are listed, and those are removed with an anti-join.  Refetches are few,
+    so adaptive execution broadcasts that list after measuring it, and the
+    HTML is read once, where it lies.
     """
     fetched = pages.filter(F.col("html").isNotNull())
-    row = F.struct("page_id", "url", "fetched_at", "html")
-    best = (fetched.groupBy("seed_id", archive_number(F.col("url")).alias("archive_no"))
-            .agg(F.max_by(row, F.struct("fetched_at", "page_id")).alias("best")))
-    return best.select("seed_id", "archive_no", "best.*")
+    narrow = fetched.select("page_id", "seed_id",
+                            archive_number(F.col("url")).alias("archive_no"), "fetched_at")
+    winners = (narrow.groupBy("seed_id", "archive_no")
+               .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("winner")))
+    superseded = (narrow.join(winners, ["seed_id", "archive_no"])
+                  .filter(F.col("page_id") != F.col("winner")).select("page_id"))
+    latest = fetched.join(superseded, "page_id", "left_anti")
+    return latest.select("seed_id", archive_number(F.col("url")).alias("archive_no"),
+                         "page_id", "url", "fetched_at", "html")
 
 
 def write_page_archive(archive: DataFrame, path: str) -> None:
