@@ -1,9 +1,10 @@
 """Streaming jobs run over a replay of the recorded file arrivals.
 
-Each query replays the arrival log into watched directories under a fresh
-run folder in the shared work folder, runs the stream job there with an
-available-now trigger (every file present is processed, in arrival order,
-then the query stops) and returns the table the job wrote.
+Each query replays the arrival log into watched directories in the shared
+work folder (one replay serves every job of a session that only reads it),
+runs the stream job with an available-now trigger (every file present is
+processed, in arrival order, then the query stops) and returns the table the
+job wrote to its own fresh run folder.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ FILES_PER_BATCH = 4096
 # width serves any scale and keeps the per-batch cost low.
 WINDOW_STATE_PARTITIONS = 2
 
-
 # State store for state that grows without bound: kept on local disk by
 # RocksDB instead of in the JVM heap.
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
