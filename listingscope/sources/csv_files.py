@@ -119,12 +119,18 @@ def infer_text_schema(rows: DataFrame, columns: list[str] | None = None) -> Data
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         text = csv_text(c, types[c])
+        present = text.isNotNull()
         digits = text.rlike(_INT_TEXT)
+
+        def failing(fits):
+            # Empty fields say nothing about the type; only present values count.
+            return F.count(F.when(present & ~fits, 1))
+
         aggs += [
             F.count(text).alias(f"{c}__n"),
-            F.count(F.when(~(digits & text.try_cast("int").isNotNull()), 1)).alias(f"{c}__not_int"),
-            F.count(F.when(~(digits & text.try_cast("bigint").isNotNull()), 1)).alias(f"{c}__not_long"),
-            F.count(F.when(~text.rlike(_DECIMAL_TEXT), 1)).alias(f"{c}__not_dec"),
+            failing(digits & text.try_cast("int").isNotNull()).alias(f"{c}__not_int"),
+            failing(digits & text.try_cast("bigint").isNotNull()).alias(f"{c}__not_long"),
+            failing(text.rlike(_DECIMAL_TEXT)).alias(f"{c}__not_dec"),
         ]
     counts = rows.agg(*aggs)
     # Evaluated with every entry, so an empty input fails instead of
