@@ -52,3 +52,24 @@ def test_inferred_types_at_their_boundaries(spark):
     positions = [r.position for r in infer_text_schema(rows, ["a", "b"]).orderBy("position")
                  .select(F.col("position")).collect()]
     assert positions == [1, 2]
+
+
+def test_page_manifest_edges(spark):
+    from listingscope.sources.pages import page_manifest
+    # Made-up seeds.
+    seeds = spark.createDataFrame([
+        (1, "https://h.example/casas/a/", 3), (2, "http://h.example/b", 1),
+        (3, "https://h.example/c", 0), (4, "https://h.example/d", -2), (5, "https://h.example/e", None),
+    ], "seed_id long, base_url string, pages int")
+    got = sorted(tuple(r) for r in page_manifest(seeds).collect())
+    assert got == [(1, 1, "https://h.example/casas/a/"), (1, 2, "https://h.example/casas/a/pagina2"),
+                   (1, 3, "https://h.example/casas/a/pagina3"), (2, 1, "http://h.example/b")]
+
+
+def test_archive_number_takes_text_after_the_last_marker(spark):
+    from listingscope.sources.pages import archive_number
+    urls = spark.createDataFrame([("https://h/x/pagina12",), ("https://h/x",),
+                                  ("https://paginas.example/y/pagina3",), ("https://h/pagina1",)],
+                                 "url string")
+    got = [r.n for r in urls.select(archive_number(F.col("url")).alias("n")).collect()]
+    assert got == ["12", "1", "3", "1"]
