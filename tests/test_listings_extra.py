@@ -73,3 +73,25 @@ def test_archive_number_takes_text_after_the_last_marker(spark):
                                  "url string")
     got = [r.n for r in urls.select(archive_number(F.col("url")).alias("n")).collect()]
     assert got == ["12", "1", "3", "1"]
+
+
+def test_record_counts_with_header_only_and_unlogged_files(spark, tmp_path):
+    from listingscope.plans import market
+    # Made-up tables: one logged file with two rows, one header-only file,
+    # and a row whose file is missing from the log.
+    folder = str(tmp_path)
+    spark.createDataFrame([
+        ("a.csv", "incoming", T0), ("empty.csv", "incoming", T0 + dt.timedelta(hours=1)),
+    ], "file_name string, watch_dir string, arrived_at timestamp").write.parquet(
+        f"{folder}/listing_files.parquet")
+    row = ("t", 100.0, "Tunja", "Norte", "3", "2", "10", "p", "u")
+    spark.createDataFrame([("a.csv", T0) + row, ("a.csv", T0) + row, ("lost.csv", T0) + row],
+                          "file_name string, scraped_at timestamp, title string, price double, "
+                          "location string, neighborhood string, rooms string, bathrooms string, "
+                          "area_m2 string, publisher string, url string").write.parquet(
+        f"{folder}/listing_rows.parquet")
+    got = sorted((r.file_name or "", r.raw_rows) for r in market.record_counts(spark, folder).collect())
+    assert got == [("", 3), ("a.csv", 2), ("empty.csv", 0)]
+    per_file = {r.file_name: (r.raw_rows, r.valid_rows)
+                for r in market.per_file_record_counts(spark, folder).collect()}
+    assert per_file == {"a.csv": (2, 2), "empty.csv": (0, 0)}
