@@ -95,3 +95,19 @@ def test_record_counts_with_header_only_and_unlogged_files(spark, tmp_path):
     per_file = {r.file_name: (r.raw_rows, r.valid_rows)
                 for r in market.per_file_record_counts(spark, folder).collect()}
     assert per_file == {"a.csv": (2, 2), "empty.csv": (0, 0)}
+
+
+def test_typed_loading_lists_values_that_do_not_fit(spark):
+    from listingscope.sources.csv_files import quarantined, typed_listings
+    # Made-up rows: signs, overflow, a decimal area, 'N/A' and null.
+    rows = spark.createDataFrame([
+        ("f", "t", 1.0, "l", "n", "+3", "2", "95", "p", "u"),
+        ("f", "t", 1.0, "l", "n", "N/A", "99999999999", "95.5", "p", "u"),
+        ("f", "t", 1.0, "l", "n", None, "-2", None, "p", "u"),
+    ], "file_name string, title string, price double, location string, neighborhood string, "
+       "rooms string, bathrooms string, area_m2 string, publisher string, url string")
+    typed = typed_listings(rows, "file_name")
+    got = [(r.rooms, r.bathrooms, r.area_m2, r.bad_fields) for r in typed.collect()]
+    assert got == [(3, 2, 95, []), (None, None, None, ["rooms", "bathrooms", "area_m2"]),
+                   (None, -2, None, [])]
+    assert quarantined(typed).count() == 1
