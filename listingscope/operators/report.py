@@ -155,6 +155,20 @@ def rows_at_extreme_price(clean: DataFrame) -> DataFrame:
             .select((F.col("price") == high).alias("is_max"), *CLEAN_COLUMNS))
 
 
+# Width of a price-per-m² band, in pesos per square metre.
+PRICE_PER_M2_BAND = 1_000_000.0
+
+
+def price_per_m2_bands(clean: DataFrame, width: float = PRICE_PER_M2_BAND) -> DataFrame:
+    """Clean listings per neighborhood and price-per-m² band ``[low, low + width)``."""
+    low = F.floor(F.col("price_per_m2") / F.lit(width)) * F.lit(width)
+    return (clean.groupBy("neighborhood", low.alias("band_low"))
+            .agg(F.count(F.lit(1)).alias("listings"))
+            .select("neighborhood", F.col("band_low").cast("double").alias("band_low"),
+                    (F.col("band_low") + F.lit(width)).cast("double").alias("band_high"),
+                    "listings"))
+
+
 # ---------------------------------------------------------------------------
 # One summary, five tables.
 

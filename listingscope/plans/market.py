@@ -187,3 +187,8 @@ def publisher_activity(spark: SparkSession, folder: str) -> DataFrame:
 def relisted_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Listings seen in several sightings (same URL) at more than one price."""
     return listings.relisted_price_changes(listing_rows(spark, folder))
+
+
+def price_per_m2_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean listings per neighborhood and band of a million pesos per m²."""
+    return report.price_per_m2_bands(clean(spark, folder))

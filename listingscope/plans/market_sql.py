@@ -218,3 +218,11 @@ FROM listing_rows
 WHERE url IS NOT NULL AND url <> 'N/A' AND price IS NOT NULL AND NOT isnan(price)
 GROUP BY url HAVING count(DISTINCT price) > 1
 """
+
+PRICE_PER_M2_BANDS_SQL = f"""
+SELECT neighborhood, CAST(floor(price_per_m2 / 1000000.0) * 1000000.0 AS DOUBLE) AS band_low,
+       CAST(floor(price_per_m2 / 1000000.0) * 1000000.0 + 1000000.0 AS DOUBLE) AS band_high,
+       count(*) AS listings
+FROM ({CLEAN_LISTINGS_SQL})
+GROUP BY neighborhood, floor(price_per_m2 / 1000000.0)
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("record_counts", market.record_counts, sql.RECORD_COUNTS_SQL),
     ("publishers", market.publisher_activity, sql.PUBLISHER_ACTIVITY_SQL),
     ("relisted", market.relisted_price_changes, sql.RELISTED_PRICE_CHANGES_SQL),
+    ("bands", market.price_per_m2_bands, sql.PRICE_PER_M2_BANDS_SQL),
 ]
 
 
