@@ -1,0 +1,11 @@
+"""Existence checks through Hadoop's file systems, so that any storage Spark reads will do."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
