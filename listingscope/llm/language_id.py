@@ -141,7 +141,7 @@ def train_language_model(docs: DataFrame, per_language: int = 600) -> LanguageMo
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = sample.mapInArrow(featurise, f"doc_id {kind}, lang string, buckets array<int>, values array<float>").toPandas()
     rows = rows.sort_values("doc_id", ignore_index=True)
-    examples = [(b, v.astype(float), languages.index(lang))
+    examples = [(np.asarray(b, int), np.asarray(v, float), languages.index(lang))
                 for b, v, lang in zip(rows["buckets"], rows["values"], rows["lang"])]
     apart = examples[::5] if len(examples) >= 50 else examples
     weights, bias = train_ftrl([x for i, x in enumerate(examples) if i % 5 or len(examples) < 50], len(languages))
