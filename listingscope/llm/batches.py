@@ -13,6 +13,13 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     return [text or "" for text in batch.column(name).to_pylist()]
 
 
+def small(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, so that little text is unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def with_columns(batch: pa.RecordBatch, keep: list[str], **new) -> pa.RecordBatch:
     """The kept columns followed by new ones."""
     arrays = [batch.column(name) for name in keep]

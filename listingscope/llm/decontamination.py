@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType
 
-from .batches import texts_of, with_columns
+from .batches import small, texts_of, with_columns
 
 # Words are runs of digits, ASCII letters (A-Z become a-z) and everything beyond ASCII.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -103,7 +103,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = BenchmarkWindows(shared.value, size)
-        for batch in batches:
+        for batch in small(batches):
             counts, hits, items = [], [], []
             for text in texts_of(batch):
                 words = words_of(text)
@@ -150,7 +150,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int =
     schema = found.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = [without_passages(text, hits) if hits else text for text, hits in
                      zip(batch.column("text").to_pylist(), batch.column("hit_words").to_pylist())]
             index = batch.schema.get_field_index("text")

@@ -13,7 +13,7 @@ import json
 import re
 from array import array
 
-MOST_WORDS = 600_000
+MOST_WORDS = 200_000
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import texts_of, with_columns
+from .batches import small, texts_of, with_columns
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -94,7 +94,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """In how many documents each bucket occurs, over all of them, and their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(BUCKETS + 1, np.int64), 0
-        for batch in batches:
+        for batch in small(batches):
             for text in texts_of(batch):
                 found[:-1] += ngram_counts(text) > 0
                 total += 1
@@ -128,7 +128,7 @@ def train_language_model(docs: DataFrame, per_language: int = 600) -> LanguageMo
                              < rates[F.col("lang")] * 1_000_000)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             buckets, values = [], []
             for text in texts_of(batch):
                 features = ngram_counts(text) * idf
@@ -165,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kept = [name for name in docs.columns if name not in ("lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [shared.value.predict(text) for text in texts_of(batch)]
             yield with_columns(batch, kept, lang_pred=pa.array([lang for lang, _ in found], pa.string()),
                                score=pa.array([score for _, score in found], pa.float64()))

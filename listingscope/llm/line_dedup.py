@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .batches import small
 
 BLANKS = " \t\n\x0b\f\r"
 _RUN = ["line", "line_more"]
@@ -142,7 +143,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     schema = docs.select(*kept).schema.add("n_lines", "long").add("n_dropped", "long")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, lines, dropped = [], [], []
             for text, bitmap in zip(batch.column("text").to_pylist(),
                                     batch.column("_kept_keep_bitmap").to_pylist()):

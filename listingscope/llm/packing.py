@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .batches import texts_of
+from .batches import small, texts_of
 from .encoders import Encoder, read_tokenizer
 
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             return pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
-        for batch in batches:
+        for batch in small(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
                 ids = encoder.ids(text) + end
                 tokens, start = len(ids) // 4, 0

@@ -20,14 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import runs, texts_of
+from .batches import runs, small, texts_of
 from .linking import components, in_tiles, spanning_links
 
 #: Shingle hashes of a document that serve to find partners.  A pair at
 #: similarity s has none in common with a chance of at most (1 - s) ** 10.
 PROBES = 10
 MOST_BITS = 8192
-MOST_WORDS = 600_000
+MOST_WORDS = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,7 +71,7 @@ def bitmap(found: np.ndarray, band: int, threshold: float) -> bytes:
 
 def _sketches(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
-    for batch in batches:
+    for batch in small(batches):
         sizes, digests, probes, bands, own, above = [], [], [], [], [], []
         for text in texts_of(batch):
             found = shingles(text, width, hashes)

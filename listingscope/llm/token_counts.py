@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import texts_of, with_columns
+from .batches import small, texts_of, with_columns
 from .encoders import Encoder, read_tokenizer
 from .storage import exists
 
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     def encode(batches):
         encoder = Encoder(name, content)
-        for batch in batches:
+        for batch in small(batches):
             counts = [len(encoder.ids(text)) // 4 for text in texts_of(batch)]
             yield with_columns(batch, ["digest"], n_tokens=counts)
 
