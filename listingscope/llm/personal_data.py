@@ -94,17 +94,13 @@ def _certain(text: Column) -> Column:
 
 
 def _labelled(documents: DataFrame) -> DataFrame:
-    """One row per loose candidate and certain span, with the labelers' votes and shape features."""
-    spans = documents.select("row", F.explode(F.concat(
-        F.transform("certain", lambda s: F.struct(s.alias("span"), F.lit(True).alias("certain"))),
-        F.transform("loose", lambda s: F.struct(s.alias("span"), F.lit(False).alias("certain"))))).alias("at"))
-    spans = spans.select("row", "at.certain", "at.span.*")
+    """One row per loose candidate, with the labelers' votes and shape features."""
+    spans = documents.select("row", F.explode("loose").alias("span")).select("row", "span.*")
     follows_format = reduce(lambda a, b: a | b, (
         (F.col("kind") == KINDS.index(kind)) & F.rlike("found", F.lit(pattern)) for kind, pattern in FORMATS.items()))
     letters = F.length(F.regexp_replace("found", "[^A-Za-z]", ""))
     return spans.select(
-        "row", "certain", "kind", "start", "end",
-        (F.col("certain") | follows_format).cast("int").alias("by_format"),
+        "row", "kind", "start", "end", follows_format.cast("int").alias("by_format"),
         F.rlike("found", F.lit(MARKERS)).cast("int").alias("by_marker"),
         F.rlike("before", F.lit(CUES)).cast("int").alias("by_context"),
         F.least(F.floor(F.length("found") / 8), F.lit(8)).cast("int").alias("length"),
@@ -114,7 +110,9 @@ def _labelled(documents: DataFrame) -> DataFrame:
 def _labeler_model(labelled: DataFrame) -> DataFrame:
     """One row: the share of true spans and each labeler's rates of voting for true and for false ones.
 
-    Only the eight vote patterns and their counts enter the iteration.
+    Only the eight vote patterns and their counts enter the iteration.  The
+    first guess, that votes are right in four of five cases, keeps a tenth of
+    the weight, so that "true" stays the side that labelers vote for.
     """
     votes = F.struct(*LABELERS, F.col("n").cast("double").alias("n"))
     patterns = (labelled.groupBy(*LABELERS).agg(F.count("*").alias("n"))
@@ -127,8 +125,8 @@ def _labeler_model(labelled: DataFrame) -> DataFrame:
             return F.aggregate("patterns", F.lit(0.0), lambda acc, p: acc + p["n"] * weight(p))
 
         true = lambda p: probability(p, model)
-        # One imagined vote each way keeps every rate between 0 and 1.
-        rates = [((total(lambda p, y=y, name=name: y(p) * p[name]) + 1 * prior) / (total(y) + 1)).alias(f"{name}_{side}")
+        guess = 0.1 * total(lambda p: F.lit(1.0)) + 1
+        rates = [((total(lambda p, y=y, name=name: y(p) * p[name]) + guess * prior) / (total(y) + guess)).alias(f"{name}_{side}")
                  for side, y, prior in (("true", true, 0.8), ("false", lambda p: 1 - true(p), 0.2)) for name in LABELERS]
         return F.struct(((total(true) + 1) / (total(lambda p: F.lit(1.0)) + 2)).alias("share"), *rates)
 
@@ -157,7 +155,7 @@ def _accepted(labelled: DataFrame) -> DataFrame:
     found = _labeler_model(labelled).first()["model"]
     model = F.struct(*(F.lit(value).alias(name) for name, value in found.asDict().items()))
     votes = {name: F.col(name) for name in LABELERS}
-    weighed = (labelled.withColumn("true", F.when(F.col("certain"), 1.0).otherwise(probability(votes, model)))
+    weighed = (labelled.withColumn("true", probability(votes, model))
                .withColumn("features", F.array(*map(_shape, FEATURES))))
     # A few rows: one for each value of each feature.
     sums = (weighed.select("true", F.explode("features").alias("feature")).groupBy("feature")
@@ -167,7 +165,7 @@ def _accepted(labelled: DataFrame) -> DataFrame:
     ratios = F.create_map(F.lit(""), F.lit(1.0), *(F.lit(x) for row in sums for x in (
         row["feature"], (row["true"] + 0.5) / true / ((row["false"] + 0.5) / false))))
     odds = F.aggregate("features", F.lit(true / false), lambda odds, feature: odds * ratios[feature])
-    return weighed.filter(~F.col("certain") & (odds > 1))
+    return weighed.filter(odds > 1)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def cheapest_flow(sizes: dict[int, int], capacities: dict[int, int]) -> dict[tup
     Augments along the cheapest path while there is one; a byte that stays in
     its shard costs nothing, one that moves costs one.
     """
+    if sum(sizes.values()) > sum(capacities.values()):
+        raise ValueError("the capacities are smaller than the shards together")
     room: dict = defaultdict(dict)  # what an arc can still carry
     cost: dict = defaultdict(dict)
 
@@ -94,7 +96,7 @@ def reshard(docs: DataFrame, old_shard: Column, shares: dict[int, float],
 
     A document's size is the UTF-8 bytes of its text (null: none) plus
     ``row_bytes``.  ``shares`` gives each new shard's part of all bytes.  Slots
-    count from 0 without gaps.  All columns stay, but for earlier ones of these
+    count from 0 without gaps.  A null old shard becomes -1, a shard of its own.  All columns stay, but for earlier ones of these
     names.  Null ids and repeated rows are placed like any others.
 
     Old shards are few (a row for each of their ``blocks`` blocks reaches the
@@ -104,7 +106,7 @@ def reshard(docs: DataFrame, old_shard: Column, shares: dict[int, float],
     sized = docs.select(
         *(docs[name] for name in docs.columns if name not in new),
         (F.coalesce(F.octet_length(docs["text"]), F.lit(0)) + row_bytes).cast("long").alias("size"),
-        old_shard.cast("int").alias("old_shard"),
+        F.coalesce(old_shard.cast("int"), F.lit(-1)).alias("old_shard"),
         F.pmod(F.xxhash64(docs["doc_id"]), F.lit(blocks)).cast("int").alias("_block"))
     found = sized.groupBy("old_shard", "_block").agg(F.sum("size"), F.count("*")).collect()
     total = sum(row[2] for row in found)
