@@ -16,7 +16,6 @@ from ..functions.formatting import format_currency, format_decimal
 from ..operators import listings, report
 from ..operators.clean import clean_listings, is_valid, rejected_listings
 from ..session import run_dir
-from ..sources.csv_files import typed_listings
 from ..sources.tables import incoming_files, listing_files, listing_rows, rows_of_files
 
 
@@ -28,20 +27,19 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
 def batch_market_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole static report: five tables written for one run.
 
-    Rows are read under the declared schema, cleaned and summarised by
-    neighborhood once.  The summary, which grows with neighborhoods rather
+    Rows are cleaned and summarised by neighborhood once.  The summary, which grows with neighborhoods rather
     than listings, is stored first; the five tables are derived from the
     stored copy, so the listings are scanned once however many tables are
     written.  With no valid rows nothing is written.  Returns report 1.
     """
     base = run_dir(spark, "batch-report")
-    typed = typed_listings(listing_rows(spark, folder)).drop("bad_fields")
-    summary = report.neighborhood_summary(clean_listings(typed))
+    listings = clean(spark, folder)
+    summary = report.neighborhood_summary(listings)
     summary_path = os.path.join(base, "summary")
     summary.write.mode("overwrite").parquet(summary_path)
     stored = spark.read.parquet(summary_path)
     if stored.isEmpty():
-        return report.neighborhood_metrics(clean_listings(typed).limit(0))
+        return report.neighborhood_metrics(listings.limit(0))
     for name, table in report.report_tables(stored).items():
         table.write.mode("overwrite").parquet(os.path.join(base, name))
     return spark.read.parquet(os.path.join(base, "by_neighborhood"))

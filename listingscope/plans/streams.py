@@ -30,12 +30,6 @@ SECOND = "incoming_b"
 # cost, so admitting one file at a time only adds overhead there.
 FILES_PER_BATCH = 4096
 
-# State partitions of the watermarked window streams.  Their state is the
-# open windows' word counts, which the watermark bounds to the last few
-# tens of seconds of event time however large the stream, so a small fixed
-# width serves any scale and keeps the per-batch cost low.
-WINDOW_STATE_PARTITIONS = 2
-
 # State store for state that grows without bound: kept on local disk by
 # RocksDB instead of in the JVM heap.
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -267,15 +261,23 @@ def cumulative_report_history(spark: SparkSession, folder: str,
     return report_jobs.cumulative_history(batch_log)
 
 
+def _watermarks(spark: SparkSession, folder: str, base: str, dirs: tuple[str, ...]) -> DataFrame:
+    """Stored watermarks of the directories' files, which every micro-batch reads."""
+    files = _arrivals(spark, folder, dirs)
+    rows = listing_rows(spark, folder).join(files.select("file_name"), "file_name", "left_semi")
+    path = f"{base}/watermarks-{len(dirs)}"
+    text_jobs.file_watermarks(rows, files).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _window_counts(spark: SparkSession, folder: str, name: str,
-                   dirs: tuple[str, ...]) -> DataFrame:
+                   dirs: tuple[str, ...], files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     root, base = _replayed(spark, folder, name, dirs)
     watch = os.path.join(root, "{" + ",".join(dirs) + "}")
     out = os.path.join(base, "counts")
-    with state_partitions(spark, WINDOW_STATE_PARTITIONS):
-        query = text_jobs.start_window_word_counts(
-            spark, watch, out, os.path.join(base, "checkpoint"), files_per_batch=1)
-    run_to_end(lambda: query)
+    watermarks = _watermarks(spark, folder, base, dirs)
+    _started(spark, lambda: text_jobs.start_window_word_counts(
+        spark, watch, out, os.path.join(base, "checkpoint"), files_per_batch, watermarks=watermarks))
     return spark.read.parquet(out).select("window_start", "window_end", "word", "count")
 
 
@@ -323,22 +325,21 @@ def text_stream_analytics(spark: SparkSession, folder: str,
 
     Windowed counts of the main directory, windowed counts of both
     directories merged, and first-seen digit words each run as their own
-    query with their own checkpoint and state.  The window streams admit
-    ``files_per_batch`` files per micro-batch; which rows their watermark
-    ignores depends on that admission (one file per batch reproduces the
-    dedicated window-count queries).  Returns the outputs in one table,
-    ``output`` naming the stream.
+    query with their own checkpoint and state.  Returns the outputs in one
+    table, ``output`` naming the stream.
     """
     root, base = _replayed(spark, folder, "text-streams", (INCOMING, SECOND))
     both = os.path.join(root, "{" + INCOMING + "," + SECOND + "}")
-    with state_partitions(spark, WINDOW_STATE_PARTITIONS):
+    with stream_settings(spark, large_state=True):
         queries = {
             "window_counts": text_jobs.start_window_word_counts(
                 spark, os.path.join(root, INCOMING), os.path.join(base, "window_counts"),
-                os.path.join(base, "checkpoint-window"), files_per_batch),
+                os.path.join(base, "checkpoint-window"), files_per_batch,
+                watermarks=_watermarks(spark, folder, base, (INCOMING,))),
             "union_counts": text_jobs.start_window_word_counts(
                 spark, both, os.path.join(base, "union_counts"),
-                os.path.join(base, "checkpoint-union"), files_per_batch),
+                os.path.join(base, "checkpoint-union"), files_per_batch,
+                watermarks=_watermarks(spark, folder, base, (INCOMING, SECOND))),
             "digit_words": text_jobs.start_distinct_digit_words(
                 spark, os.path.join(root, INCOMING), os.path.join(base, "digit_words"),
                 os.path.join(base, "checkpoint-digits")),

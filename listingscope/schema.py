@@ -30,11 +30,6 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 
-# A listing file line as replayed for the stream jobs: the record and the
-# time its card was scraped, the event time of the text streams.
-TIMED_LISTING_SCHEMA = T.StructType(
-    list(LISTING_SCHEMA.fields) + [T.StructField("scraped_at", T.TimestampType())])
-
 # Text form of the scrape time in listing files: ISO 8601 with microseconds
 # and the UTC offset, so the instant reads back exactly.
 SCRAPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -45,6 +40,12 @@ LISTING_TEXT_SCHEMA = T.StructType([
     for c in RECORD_COLUMNS
 ])
 
+# A listing file line as the streams read it: the record and the time its card
+# was scraped, the event time of the text streams.  Numbers but the price stay
+# text, so that the digit rules see what the file says.
+TIMED_LISTING_SCHEMA = T.StructType(
+    list(LISTING_TEXT_SCHEMA.fields) + [T.StructField("scraped_at", T.TimestampType())])
+
 # Columns of a clean listing, the input of every market report.
 CLEAN_COLUMNS = ["title", "price", "neighborhood", "area_m2", "publisher",
                  "price_per_m2"]

@@ -12,6 +12,9 @@ from ..schema import TIMED_LISTING_SCHEMA
 from ..sources.csv_files import READ_OPTIONS
 
 
+# A century: no file is too old to be taken.
+ANY_AGE = "36500d"
+
 # Columns of Spark's binary file source.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -22,16 +25,20 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def listing_stream(spark: SparkSession, path: str, schema: T.StructType = TIMED_LISTING_SCHEMA,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   max_file_age: str = ANY_AGE) -> DataFrame:
     """Rows of listing files as they arrive, with ``file_name`` and ``arrived_at``.
 
     Files are taken in modification-time order.  With
     ``max_files_per_trigger`` each micro-batch admits at most that many
     files; without it a batch takes every pending file.  ``path`` may be a
     glob over several directories, which then form one stream in one
-    arrival order.
+    arrival order.  Files older than the newest seen one by more than
+    ``max_file_age`` are skipped; by default none is, so files with old
+    times that are added later still count.
     """
-    reader = spark.readStream.options(**READ_OPTIONS).schema(schema)
+    reader = (spark.readStream.options(**READ_OPTIONS).schema(schema)
+              .option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.csv(path).withColumns({
@@ -41,7 +48,8 @@ def listing_stream(spark: SparkSession, path: str, schema: T.StructType = TIMED_
 
 
 def arrival_stream(spark: SparkSession, path: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   max_file_age: str = ANY_AGE) -> DataFrame:
     """One row per arriving CSV file: ``path, modificationTime, length``.
 
     Unlike a row stream, a header-only file still shows up, so per-batch
@@ -49,7 +57,7 @@ def arrival_stream(spark: SparkSession, path: str,
     function reads the files' rows itself.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", "*.csv"))
+              .option("pathGlobFilter", "*.csv").option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(path).select("path", "modificationTime", "length")

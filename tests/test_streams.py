@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from listingscope.operators import report
 from listingscope.operators.clean import clean_listings
-from listingscope.plans.streams import WINDOW_STATE_PARTITIONS, state_partitions
+from listingscope.plans.streams import state_partitions
 from listingscope.streaming import replay, report_jobs, text_jobs
 from listingscope.streaming.report_jobs import run_to_end
 
@@ -49,13 +49,14 @@ def folder():
     return tempfile.mkdtemp(prefix="stream-test-")
 
 
-def window_counts(spark, files, rows):
+def window_counts(spark, files, rows, files_per_batch=1):
     base = folder()
     replay.replay(files, rows, os.path.join(base, "watch"))
-    with state_partitions(spark, WINDOW_STATE_PARTITIONS):
+    with state_partitions(spark):
         query = text_jobs.start_window_word_counts(
             spark, os.path.join(base, "watch", "incoming"), os.path.join(base, "out"),
-            os.path.join(base, "ck"), files_per_batch=1)
+            os.path.join(base, "ck"), files_per_batch,
+            watermarks=text_jobs.file_watermarks(rows, files))
     run_to_end(lambda: query)
     out = os.path.join(base, "out")
     return sorted((int(r.window_start.timestamp()), r.word, r["count"])
@@ -207,15 +208,13 @@ def test_text_streams_run_side_by_side(spark, small):
     assert outputs["union_counts"] >= outputs["window_counts"]
 
 
-def test_late_row_still_counts_in_a_window_the_watermark_has_not_closed(spark):
-    # Batch 3 sees watermark 140 - 30 = 110.  A row at 108 is at or before it:
-    # Spark drops it from [100, 110), which that watermark has closed, but
-    # still counts it in [105, 115), which is open.
-    names = ["f0.csv", "f1.csv", "f2.csv", "f3.csv"]
-    files = arrivals(spark, names)
+@pytest.mark.parametrize("files_per_batch", [1, 2, 4096])
+def test_late_row_counts_in_no_window_however_many_files_a_batch_admits(spark, files_per_batch):
+    # The fourth file is judged by 140 - 30 = 110, so its row at 108 is late,
+    # also for the window [105, 115), which is still open then.
+    files = arrivals(spark, ["f0.csv", "f1.csv", "f2.csv", "f3.csv"])
     rows = spark.createDataFrame([listing("f0.csv", 100, "a"), listing("f1.csv", 140, "b"),
                                   listing("f2.csv", 150, "c"), listing("f3.csv", 108, "late")],
                                  ROWS)
-    got = [g for g in window_counts(spark, files, rows) if g[1] == "late"]
-    assert got == [(105, "late", 1)]
+    assert window_counts(spark, files, rows, files_per_batch) == [(95, "a", 1), (100, "a", 1)]
     assert [r.title for r in text_jobs.late_rows(rows, files).collect()] == ["late"]
