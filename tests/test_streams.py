@@ -159,6 +159,7 @@ def test_ingest_stream_keeps_awkward_text(spark):
     # Made-up rows with commas, quotes, empty text and nulls.
     rows = spark.createDataFrame([
         ("q.csv", at(1), 'Casa "Sol", norte', None, "", None, "3", "N/A", "95.5", " P ", "u"),
+        ("q.csv", at(2), "t", 1.0, "l", "n", "+3", "-3", "\u0663", "p", "u"),
     ], ROWS)
     base = folder()
     replay.replay(files, rows, os.path.join(base, "watch"))
@@ -167,7 +168,8 @@ def test_ingest_stream_keeps_awkward_text(spark):
         spark, os.path.join(base, "watch", "incoming"), out, os.path.join(base, "ck")))
     got = spark.read.parquet(out).collect()
     assert [tuple(r) for r in got] == [
-        ("q.csv", 'Casa "Sol", norte', None, "", None, 3, None, None, " P ", "u")]
+        ("q.csv", 'Casa "Sol", norte', None, "", None, 3, None, None, " P ", "u"),
+        ("q.csv", "t", 1.0, "l", "n", None, None, None, "p", "u")]
 
 
 def test_distinct_digit_words_stream_emits_each_word_once(spark):
