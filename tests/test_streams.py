@@ -167,7 +167,7 @@ def test_ingest_stream_keeps_awkward_text(spark):
     run_to_end(lambda: text_jobs.start_listing_ingest(
         spark, os.path.join(base, "watch", "incoming"), out, os.path.join(base, "ck")))
     got = spark.read.parquet(out).collect()
-    assert [tuple(r) for r in got] == [
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [
         ("q.csv", 'Casa "Sol", norte', None, "", None, 3, None, None, " P ", "u"),
         ("q.csv", "t", 1.0, "l", "n", None, None, None, "p", "u")]
 
