@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 MOST_WORDS = 600_000
 
@@ -94,6 +95,12 @@ class Encoder:
         return b"".join(map(self._words.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(name: str, content: bytes) -> Encoder:
+    """The process's encoder, which remembers words from one task to the next."""
+    return Encoder(name, content)
+
+
 def read_tokenizer(path: str) -> tuple[str, bytes]:
     """A tokenizer file's path and content, as ``Encoder`` takes them."""
     with open(path, "rb") as file:

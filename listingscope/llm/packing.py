@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .batches import small, texts_of
-from .encoders import Encoder, read_tokenizer
+from .encoders import read_tokenizer, shared_encoder
 
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                  "sequence_id long, offset long")
@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(name, content)
+        encoder = shared_encoder(name, content)
         sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         full, loose, waiting = [], [], 0
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import small, texts_of, with_columns
-from .encoders import Encoder, read_tokenizer
+from .encoders import read_tokenizer, shared_encoder
 from .storage import exists
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
               .groupBy("digest").agg(F.first("text").alias("text")))
 
     def encode(batches):
-        encoder = Encoder(name, content)
+        encoder = shared_encoder(name, content)
         for batch in small(batches):
             counts = [len(encoder.ids(text)) // 4 for text in texts_of(batch)]
             yield with_columns(batch, ["digest"], n_tokens=counts)
