@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -55,6 +56,8 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details di
 SCOPE_BOUNDARIES = frozenset("applet caption html table td th marquee object template".split())
 # Elements whose text is not page text.
 NON_TEXT = frozenset("script style template".split())
+# Elements that hold text alone, in which only entities are decoded.
+PLAIN_TEXT = ("title", "textarea")
 
 CARD_FIELDS = T.StructType([
     T.StructField("card_pos", T.IntegerType()),
@@ -85,11 +88,17 @@ class Element:
 class TreeBuilder(HTMLParser):
     """Builds an element tree with the recovery rules described above."""
 
+    CDATA_CONTENT_ELEMENTS = (*HTMLParser.CDATA_CONTENT_ELEMENTS, *PLAIN_TEXT)
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", [], None)
         self.stack = [self.root]
 
+    def parse_marked_section(self, i, report=1):
+        # HTML has no marked sections: ``<![`` starts a comment that ends at the next ``>``.
+        return self.parse_bogus_comment(i, report)
+
     @property
     def current(self) -> Element:
         return self.stack[-1]
@@ -129,6 +138,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self.current.tag in NON_TEXT:
             return
+        if self.current.tag in PLAIN_TEXT:
+            data = unescape(data)
         children = self.current.children
         if children and isinstance(children[-1], str):
             children[-1] += data

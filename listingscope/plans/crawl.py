@@ -48,3 +48,8 @@ def crawl_page_archive(spark: SparkSession, folder: str) -> DataFrame:
     latest = pages.latest_pages(result_pages(spark, folder))
     archived = pages.seed_page_archive(manifest, latest)
     return archived.select("seed_id", "page_no", "page_id", "fetched_at", "html")
+
+
+def recrawl_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned pages the crawler must fetch again, and why."""
+    return pages.recrawl_queue(pages.page_manifest(crawl_seeds(spark, folder)), result_pages(spark, folder))

@@ -8,11 +8,12 @@ same job runs on any copy of the tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.formatting import format_currency, format_decimal
+from ..functions.formatting import display_table, format_currency, format_decimal
 from ..operators import listings, report
 from ..operators.clean import clean_listings, is_valid, rejected_listings
 from ..session import run_dir
@@ -190,3 +191,25 @@ def relisted_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def price_per_m2_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Clean listings per neighborhood and band of a million pesos per m²."""
     return report.price_per_m2_bands(clean(spark, folder))
+
+
+def printed_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The five report tables as display text, one row for each printed line.
+
+    The tables come from a stored summary by neighborhood, so the listings are
+    read once.
+    """
+    path = os.path.join(run_dir(spark, "printed-report"), "summary")
+    report.neighborhood_summary(clean(spark, folder)).write.parquet(path)
+    tables = report.report_tables(spark.read.parquet(path))
+    first = F.lit(1).alias("rank")
+    featured = tables["featured"].select(
+        F.when(F.col("kind") == report.CHEAPEST, 1).otherwise(2).alias("rank"),
+        "title", "price", "neighborhood", "area_m2", "price_per_m2", "publisher")
+    printed = [report.neighborhoods_by_count(tables["by_neighborhood"]), tables["overall"].select(first, "*"),
+               tables["price_range"].select(first, "*"), tables["top_neighborhoods"], featured]
+    lines = [display_table(table).select(
+        F.lit(number).alias("table_no"), F.col("rank").alias("line"),
+        F.array(*(F.col(name).cast("string") for name in table.columns[1:])).alias("cells"))
+        for number, table in enumerate(printed, 1)]
+    return reduce(DataFrame.union, lines)

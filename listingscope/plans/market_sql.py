@@ -226,3 +226,26 @@ SELECT neighborhood, CAST(floor(price_per_m2 / 1000000.0) * 1000000.0 AS DOUBLE)
 FROM ({CLEAN_LISTINGS_SQL})
 GROUP BY neighborhood, floor(price_per_m2 / 1000000.0)
 """
+
+
+def _money(column: str) -> str:
+    return f"'$' || format('{{:,.0f}}', round({column}))"
+
+
+PRINTED_MARKET_REPORT_SQL = f"""
+SELECT 1 AS table_no, rank AS line,
+       [neighborhood, CAST(property_count AS VARCHAR), avg_price, avg_price_per_m2] AS cells
+FROM ({FORMATTED_MARKET_REPORT_SQL})
+UNION ALL
+SELECT 2, 1, [CAST(total_properties AS VARCHAR), avg_price, avg_area_m2, avg_price_per_m2]
+FROM ({FORMATTED_OVERALL_STATS_SQL})
+UNION ALL
+SELECT 3, 1, [{_money("min_price")}, {_money("max_price")}, {_money("price_range")}] FROM ({PRICE_RANGE_SQL})
+UNION ALL
+SELECT 4, rank, [neighborhood, CAST(property_count AS VARCHAR), {_money("avg_price")}, {_money("avg_price_per_m2")}]
+FROM ({TOP_NEIGHBORHOODS_SQL})
+UNION ALL
+SELECT 5, CASE WHEN kind = 'cheapest' THEN 1 ELSE 2 END,
+       [title, {_money("price")}, neighborhood, format('{{:,.1f}}', round(area_m2, 1)), {_money("price_per_m2")}, publisher]
+FROM ({FEATURED_LISTINGS_SQL})
+"""

@@ -143,7 +143,7 @@ def per_file_market_report(spark: SparkSession, folder: str,
     out = os.path.join(base, "reports")
     _started(spark, lambda: report_jobs.start_per_file_report(
         spark, os.path.join(watch, INCOMING), out,
-        os.path.join(base, "checkpoint"), files_per_batch, log_empty_files=False))
+        os.path.join(base, "checkpoint"), files_per_batch))
     return _per_file_table(spark, out)
 
 
@@ -181,10 +181,16 @@ def report_stream_restart(spark: SparkSession, folder: str,
                  ranked.filter(F.col("position") >= half)):
         replay.replay(part.drop("position"), rows, root)
         _started(spark, lambda: report_jobs.start_per_file_report(
-            spark, watch, out, checkpoint, files_per_batch, log_empty_files=False))
+            spark, watch, out, checkpoint, files_per_batch))
     return _per_file_table(spark, out)
 
 
+def _exact_arrivals(spark: SparkSession, folder: str, batch_log: DataFrame) -> DataFrame:
+    """The log with arrival times as recorded; file systems keep them less exactly."""
+    files = _arrivals(spark, folder, (INCOMING,)).select("file_name", "arrived_at")
+    return batch_log.drop("arrived_at").join(files, "file_name")
+
+
 def stream_one_file_per_batch(spark: SparkSession, folder: str,
                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """What each one-file micro-batch holds: ``batch_id, file_name, raw_rows``.
@@ -201,7 +207,7 @@ def stream_one_file_per_batch(spark: SparkSession, folder: str,
         os.path.join(base, "checkpoint"), files_per_batch=files_per_batch, reports=False))
     with bounded_listing(spark):
         batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
-    return report_jobs.arrival_positions(batch_log).select("batch_id", "file_name", "raw_rows")
+    return report_jobs.arrival_positions(_exact_arrivals(spark, folder, batch_log)).select("batch_id", "file_name", "raw_rows")
 
 
 def cumulative_market_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +264,7 @@ def cumulative_report_history(spark: SparkSession, folder: str,
         files_per_batch=files_per_batch, reports=False))
     with bounded_listing(spark):
         batch_log = spark.read.parquet(os.path.join(out, report_jobs.BATCH_LOG))
-    return report_jobs.cumulative_history(batch_log)
+    return report_jobs.cumulative_history(_exact_arrivals(spark, folder, batch_log))
 
 
 def _watermarks(spark: SparkSession, folder: str, base: str, dirs: tuple[str, ...]) -> DataFrame:

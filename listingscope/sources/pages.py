@@ -41,20 +41,15 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest successful fetch per ``(seed_id, archive_no)``.
 
     Latest by fetch time, ties by the larger page id.  HTML is most of the
-    data, so it is not shuffled to pick the winners: the winner of each page
-    is found from narrow columns (ids, URL, time), the fetches it supersedes
-    are listed, and those are removed with an anti-join.  Refetches are few,
-    so adaptive execution broadcasts that list after measuring it, and the
-    HTML is read once, where it lies.
+    data, so it is not shuffled to pick the winners: they are found from
+    narrow columns, and a semi-join keeps their rows.  There is one winner for
+    each page however often it is fetched, so adaptive execution can broadcast
+    them after measuring their size.
     """
     fetched = pages.filter(F.col("html").isNotNull())
-    narrow = fetched.select("page_id", "seed_id",
-                            archive_number(F.col("url")).alias("archive_no"), "fetched_at")
-    winners = (narrow.groupBy("seed_id", "archive_no")
-               .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("winner")))
-    superseded = (narrow.join(winners, ["seed_id", "archive_no"])
-                  .filter(F.col("page_id") != F.col("winner")).select("page_id"))
-    latest = fetched.join(superseded, "page_id", "left_anti")
+    winners = (fetched.groupBy("seed_id", archive_number(F.col("url")))
+               .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+    latest = fetched.join(winners.select("page_id"), "page_id", "left_semi")
     return latest.select("seed_id", archive_number(F.col("url")).alias("archive_no"),
                          "page_id", "url", "fetched_at", "html")
 
@@ -77,3 +72,28 @@ def seed_page_archive(manifest: DataFrame, archive: DataFrame) -> DataFrame:
         & (manifest.page_no.cast("string") == archive.archive_no), "inner")
     return joined.select(manifest.seed_id, manifest.page_no, archive.page_id,
                          archive.url, archive.fetched_at, archive.html)
+
+
+def recrawl_queue(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Manifest pages never fetched, or whose latest fetch failed.
+
+    A fetch fails with a status of 400 or more, or without HTML.  ``failures``
+    counts the fetches since the last good one.  All of those failed, so
+    counting them needs only ids and times.
+    """
+    at = F.struct("fetched_at", "page_id")
+    failed = (F.col("http_status") >= 400) | F.col("html").isNull()
+    page = ["seed_id", "page_no"]
+    state = pages.groupBy(*page).agg(
+        F.max_by(F.struct("http_status", failed.alias("failed")), at).alias("last"),
+        F.max(F.when(~failed, at)).alias("success"))
+    broken = state.filter("last.failed")
+    failures = (pages.select(*page, at.alias("at")).join(broken.select(*page, "success"), page)
+                .filter(F.col("success").isNull() | (F.col("at") > F.col("success")))
+                .groupBy(*page).agg(F.count("*").alias("failures")))
+    return (manifest.join(state, page, "left").filter("last is null or last.failed")
+            .join(failures, page, "left")
+            .select(*page, "url", F.when(F.col("last").isNull(), "never_fetched").otherwise("failed").alias("reason"),
+                    F.col("last.http_status").alias("last_status"),
+                    F.col("success.fetched_at").alias("last_success_at"),
+                    F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))

@@ -26,6 +26,7 @@ CASES = [
     ("extreme_rows", market.rows_at_extreme_price, sql.ROWS_AT_EXTREME_PRICE_SQL),
     ("formatted", market.formatted_market_report, sql.FORMATTED_MARKET_REPORT_SQL),
     ("formatted_overall", market.formatted_overall_stats, sql.FORMATTED_OVERALL_STATS_SQL),
+    ("printed", market.printed_market_report, sql.PRINTED_MARKET_REPORT_SQL),
     ("pf_metrics", market.per_file_neighborhood_metrics, sql.PER_FILE_NEIGHBORHOOD_METRICS_SQL),
     ("pf_by_count", market.per_file_neighborhoods_by_count,
      sql.PER_FILE_NEIGHBORHOODS_BY_COUNT_SQL),

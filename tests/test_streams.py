@@ -19,7 +19,7 @@ from listingscope.plans.streams import state_partitions
 from listingscope.streaming import replay, report_jobs, text_jobs
 from listingscope.streaming.report_jobs import run_to_end
 
-from .conftest import assert_rows_close, spark_rows
+from .conftest import assert_rows_close, assert_same, spark_rows
 
 FILES = "file_name string, watch_dir string, arrived_at timestamp, deleted_at timestamp"
 ROWS = ("file_name string, scraped_at timestamp, title string, price double, location string, "
@@ -220,3 +220,10 @@ def test_late_row_counts_in_no_window_however_many_files_a_batch_admits(spark, f
                                  ROWS)
     assert window_counts(spark, files, rows, files_per_batch) == [(95, "a", 1), (100, "a", 1)]
     assert [r.title for r in text_jobs.late_rows(rows, files).collect()] == ["late"]
+
+
+@pytest.mark.parametrize("name", ["per_file_market_report", "report_stream_restart", "stream_one_file_per_batch",
+                                  "cumulative_report_history", "cumulative_report_rescan"])
+def test_replayed_stream_matches_expected_sql(spark, small, name):
+    from listingscope.plans import streams, streams_sql
+    assert_same(getattr(streams, name)(spark, small), small, getattr(streams_sql, f"{name.upper()}_SQL"))

@@ -27,6 +27,7 @@ CASES = [
     ("page_manifest", crawl.page_manifest, crawl_sql.PAGE_MANIFEST_SQL),
     ("page_archive_latest", crawl.page_archive_latest, crawl_sql.PAGE_ARCHIVE_LATEST_SQL),
     ("crawl_page_archive", crawl.crawl_page_archive, crawl_sql.CRAWL_PAGE_ARCHIVE_SQL),
+    ("recrawl_queue", crawl.recrawl_queue, crawl_sql.RECRAWL_QUEUE_SQL),
     ("infer_schema", exports.infer_listing_schema, exports_sql.INFER_LISTING_SCHEMA_SQL),
     ("ingest", exports.listing_csv_ingest, exports_sql.LISTING_CSV_INGEST_SQL),
     ("consolidated", exports.csv_consolidated_export, exports_sql.CSV_CONSOLIDATED_EXPORT_SQL),
