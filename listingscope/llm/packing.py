@@ -28,21 +28,33 @@ SEQUENCES_PER_TASK = 1 << 33
 
 def near_equal_windows(sizes: list[int], windows: int) -> list[list[int]]:
     """Item numbers by window, their sums near-equal, by multiway differencing."""
+    if not sizes:
+        return []
     heap = []
     for item, size in enumerate(sizes):
         sums = np.zeros(windows, np.int64)
         sums[0] = size
-        heap.append((-size, item, sums, [[item], *([] for _ in range(windows - 1))]))
+        heap.append((-size, item, sums))
     heapq.heapify(heap)
+    merges = []
     for merged in range(len(sizes), 2 * len(sizes) - 1):
-        _, _, sums, members = heapq.heappop(heap)
-        _, _, other, others = heapq.heappop(heap)
+        _, left, sums = heapq.heappop(heap)
+        _, right, other = heapq.heappop(heap)
         sums = sums + other[::-1]
-        members = [a + b for a, b in zip(members, reversed(others))]
         order = np.argsort(-sums, kind="stable")
         sums = sums[order] - sums[order[-1]]  # only differences between windows matter
-        heapq.heappush(heap, (-int(sums[0]), merged, sums, [members[i] for i in order]))
-    return heap[0][3] if heap else []
+        merges.append((merged, left, right, order))
+        heapq.heappush(heap, (-int(sums[0]), merged, sums))
+    # Undo the merges, last first, to learn which window each item's place became.
+    window_at = {heap[0][1]: np.arange(windows)}
+    for merged, left, right, order in reversed(merges):
+        places = np.empty(windows, np.int64)
+        places[order] = window_at.pop(merged)
+        window_at[left], window_at[right] = places, places[::-1]
+    members = [[] for _ in range(windows)]
+    for item in range(len(sizes)):
+        members[window_at[item][0]].append(item)
+    return members
 
 
 def fitting_windows(sizes: list[int], capacity: int) -> list[list[int]]:
