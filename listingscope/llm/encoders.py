@@ -15,6 +15,9 @@ from array import array
 from functools import lru_cache
 
 MOST_WORDS = 600_000
+# Latin-1 characters that normalising changes in nothing but their case.
+_PLAIN = re.compile("[\n -~À-ÿ]*")
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -62,16 +65,38 @@ class Encoder:
         self._by_word = (steps == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]
                          and spec["pre_tokenizer"]["pretokenizers"][0]["behavior"] == "Removed")
         self._spaces_count = False
+        if not self._by_word:
+            self._simplified = str
+            return
+        latin = list(map(chr, range(256)))
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for kind, members in ((r"\p{L}", filter(str.isalpha, latin)), (r"\p{N}", filter(str.isnumeric, latin))):
+            pattern = pattern.replace(kind, "".join(members))
+        units = re.compile(pattern).findall
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        byte_names = {ord(char): as_bytes.pre_tokenize_str(char)[0][0] for char in latin if char >= "À"}
+        special = re.compile("|".join(re.escape(token["content"].lower()) for token in spec["added_tokens"]) or r"(?!)")
 
-        def encode(word: str) -> bytes:
-            if word[-1:] in (".", ",") and word[:-1].isalnum():
-                return self._words[word[:-1]] + self._words[word[-1]]
-            if word.isalpha() and max(word) < "Ā":  # one unit, unchanged but for its case
-                piece = as_bytes.pre_tokenize_str(word.lower())[0][0]
-                return _packed([token.id for token in model.model.tokenize(piece)])
-            return self._whole(word)
+        def simplified(text: str) -> str:
+            """Latin text in lower case and without line breaks, which has the same ids."""
+            lower = text.lower()
+            if _PLAIN.fullmatch(text) and not special.search(lower):
+                return lower.replace("\n", " ")
+            return text
+
+        def encode_unit(unit: str) -> bytes:
+            piece = unit if unit.isascii() else unit.translate(byte_names)
+            return _packed([token.id for token in model.model.tokenize(piece)])
 
+        def encode(word: str) -> bytes:
+            if _LETTERS.fullmatch(word):
+                return encode_unit(word)
+            if not _PLAIN.fullmatch(word) or special.search(word.lower()):
+                return self._whole(word)
+            parts = units(word.lower())  # such as a word and the comma after it
+            return encode_unit(word) if parts == [word] else b"".join([self._words[part] for part in parts])
+
+        self._simplified = simplified
         self._words = _Words(encode)
 
     def _load_sentencepiece(self, content: bytes) -> None:
@@ -83,11 +108,12 @@ class Encoder:
         self._by_word = (not any(re.search("[^▁]▁", piece) for piece in pieces)
                          and model.encode("a b") == model.encode("a") + model.encode("b"))
         self._spaces_count = True
+        self._simplified = str
         self._words = _Words(self._whole)
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.split(" ")
+        words = self._simplified(text).split(" ")
         if not self._by_word or self._spaces_count and ("" in words or "▁" in text):
             return self._whole(text)
         if len(self._words) > MOST_WORDS:
