@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import bounded_listing, run_dir
@@ -28,26 +29,32 @@ def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_manifest(crawl_seeds(spark, folder))
 
 
+def _stored(spark: SparkSession, archive: DataFrame, name: str) -> DataFrame:
+    """The archive, written to a new folder and read back."""
+    path = os.path.join(run_dir(spark, name), "archive")
+    pages.write_page_archive(archive, path)
+    with bounded_listing(spark):
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+
+
 def page_archive_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the latest fetch of each result page, then read the archive back.
 
     The archive is written under the shared work folder, one folder per
     seed and page, so a re-run replaces only the pages it fetched again.
     """
-    latest = pages.latest_pages(result_pages(spark, folder))
-    path = os.path.join(run_dir(spark, "page-archive"), "archive")
-    pages.write_page_archive(latest, path)
-    with bounded_listing(spark):
-        stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    stored = _stored(spark, pages.latest_pages(result_pages(spark, folder)), "page-archive")
     return stored.select("seed_id", "archive_no", "page_id", "url", "fetched_at", "html")
 
 
 def crawl_page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest stored HTML for each page the seeds ask for."""
+    """Store the latest HTML of each page the seeds ask for, then read it back."""
     manifest = pages.page_manifest(crawl_seeds(spark, folder))
     latest = pages.latest_pages(result_pages(spark, folder))
     archived = pages.seed_page_archive(manifest, latest)
-    return archived.select("seed_id", "page_no", "page_id", "fetched_at", "html")
+    stored = _stored(spark, archived.withColumnRenamed("page_no", "archive_no"), "crawl-archive")
+    return stored.select("seed_id", F.col("archive_no").cast("int").alias("page_no"),
+                         "page_id", "fetched_at", "html")
 
 
 def recrawl_queue(spark: SparkSession, folder: str) -> DataFrame:

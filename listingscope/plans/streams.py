@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordered import with_positions
-from ..session import bounded_listing, run_dir
+from ..session import bounded_listing, exists, make_dir, run_dir
 from ..sources.tables import listing_files, listing_rows
 from ..streaming import replay, report_jobs, text_jobs
 from ..streaming.report_jobs import run_to_end
@@ -103,7 +103,7 @@ def _tables_version(folder: str) -> tuple:
 def _replay_into(spark: SparkSession, folder: str, root: str, dirs: tuple[str, ...]) -> None:
     replay.replay(_arrivals(spark, folder, dirs), listing_rows(spark, folder), root)
     for d in dirs:
-        os.makedirs(os.path.join(root, d), exist_ok=True)
+        make_dir(spark, os.path.join(root, d))
 
 
 def _shared_watch(spark: SparkSession, folder: str, dirs: tuple[str, ...]) -> str:
@@ -111,7 +111,7 @@ def _shared_watch(spark: SparkSession, folder: str, dirs: tuple[str, ...]) -> st
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), dirs,
            _tables_version(folder))
     root = _REPLAYS.get(key)
-    if root is None or not all(os.path.isdir(os.path.join(root, d)) for d in dirs):
+    if root is None or not all(exists(spark, os.path.join(root, d)) for d in dirs):
         root = os.path.join(run_dir(spark, "replay"), "watch")
         _replay_into(spark, folder, root, dirs)
         _REPLAYS[key] = root
@@ -149,7 +149,7 @@ def per_file_market_report(spark: SparkSession, folder: str,
 
 def _per_file_table(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "by_neighborhood")
-    if not os.path.exists(path):
+    if not exists(spark, path):
         return spark.createDataFrame(
             [], "file_name string, neighborhood string, property_count bigint, "
                 "avg_price double, avg_price_per_m2 double")
@@ -169,8 +169,7 @@ def report_stream_restart(spark: SparkSession, folder: str,
     """
     base = run_dir(spark, "restart-report")
     root = os.path.join(base, "watch")
-    watch = os.path.join(root, INCOMING)
-    os.makedirs(watch, exist_ok=True)
+    watch = make_dir(spark, os.path.join(root, INCOMING))
     out = os.path.join(base, "reports")
     checkpoint = os.path.join(base, "checkpoint")
     files = _arrivals(spark, folder, (INCOMING,))
@@ -223,7 +222,7 @@ def cumulative_market_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report_table(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "by_neighborhood")
-    if not os.path.exists(path):
+    if not exists(spark, path):
         return spark.createDataFrame(
             [], "neighborhood string, property_count bigint, avg_price double, "
                 "avg_price_per_m2 double")

@@ -70,12 +70,28 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _located(spark: SparkSession, path: str):
+    """The path's file system and the path as that takes it, on any storage Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    storage, target = _located(spark, path)
+    return storage.exists(target)
+
+
+def make_dir(spark: SparkSession, path: str) -> str:
+    """The folder, made with its parents where missing."""
+    storage, target = _located(spark, path)
+    storage.mkdirs(target)
+    return path
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the work folder for one run of one job."""
-    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
-    return path
+    return make_dir(spark, f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -24,6 +24,7 @@ import math
 import os
 import sys
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -62,11 +63,21 @@ def _text(value) -> str | None:
     return str(value)
 
 
+def mounted_path(path: str) -> str:
+    """The path as Python's file calls take it, from a plain path or a ``file:`` URI."""
+    if path.startswith("/"):
+        return path
+    parts = urlsplit(path)
+    if parts.scheme != "file":
+        raise ValueError(f"replayed files need a mounted folder, which keeps modification times: {path}")
+    return unquote(parts.path)
+
+
 class _FileWriter:
     """Writes one replayed file: hidden name first, then time and rename."""
 
     def __init__(self, root: str, name: str, watch_dir: str, mtime_ms: int):
-        folder = os.path.join(root, watch_dir)
+        folder = os.path.join(mounted_path(root), watch_dir)
         os.makedirs(folder, exist_ok=True)
         self.target = os.path.join(folder, name)
         self.hidden = os.path.join(folder, f".{name}.partial")
@@ -140,7 +151,7 @@ def replay(files: DataFrame, rows: DataFrame, root: str) -> int:
 def remove_files(root: str, files: Iterator[tuple[str, str]]) -> None:
     """Delete replayed files, given ``(watch_dir, file_name)`` pairs."""
     for watch_dir, name in files:
-        path = os.path.join(root, watch_dir, name)
+        path = os.path.join(mounted_path(root), watch_dir, name)
         if os.path.exists(path):
             os.remove(path)
 
