@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import exists
 from .batches import small, texts_of, with_columns
 from .encoders import read_tokenizer, shared_encoder
-from .storage import exists
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
