@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from listingscope.llm.decontamination import remove_benchmark_passages
 from listingscope.llm.language_id import UNKNOWN, identify_languages, train_language_model
-from listingscope.llm.line_dedup import drop_common_lines
+from listingscope.llm.line_dedup import BLANKS, drop_common_lines
 from listingscope.llm.packing import pack_documents
 from listingscope.llm.shingle_join import similar_documents
 from listingscope.session import run_dir
@@ -33,8 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return _with_length(drop_common_lines(docs, min_docs=10).select(*docs.columns))
+    """Lines that ten or more documents share stay at their first place only.
+
+    So one of many copies keeps its content; documents left without any go.
+    """
+    found = drop_common_lines(docs, min_docs=10, keep_first=True)
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(BLANKS)) == "")
+    return _with_length(found.filter(~emptied).select(*docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,0 +1,30 @@
+"""The stages of the corpus pipeline on small invented corpora."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, n_chars long"
+
+
+def made_up_page(seed: int, lines: int = 6) -> str:
+    """Lines of invented words, made up for the tests."""
+    rng = random.Random(seed)
+    return "\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(9)) for _ in range(lines))
+
+
+def table(spark, texts: dict[int, str | None], lang: str | None = "en"):
+    return spark.createDataFrame([(i, text, lang, len(text or "")) for i, text in texts.items()], SCHEMA)
+
+
+def test_a_group_of_many_copies_keeps_its_content_once(spark):
+    copied, notice = made_up_page(1), "All rights reserved"
+    texts = {i: copied for i in range(12)} | {i: f"{made_up_page(i)}\n{notice}" for i in range(20, 35)}
+    lines = corpus_pipeline.without_common_lines(spark, table(spark, texts), "")
+    kept = {r.doc_id: r for r in corpus_pipeline.without_near_duplicates(spark, lines, "").collect()}
+    assert [r.text for i, r in kept.items() if i < 12] == [copied]
+    assert set(kept) >= set(range(20, 35))
+    assert sum(notice in r.text for r in kept.values()) == 1
+    assert all(r.n_chars == len(r.text) and r.text.strip() for r in kept.values())
