@@ -27,9 +27,13 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in a language; those that are null or have no letter go."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Documents whose text is in a language; those that are null or have no letter go.
+
+    Without labels there is no language to learn, and every text with a letter stays.
+    """
+    model = train_language_model(docs)
+    known = F.col("score") > 0 if model.languages == [UNKNOWN] else F.col("lang_pred") != UNKNOWN
+    return identify_languages(docs, model).filter(known).select(*docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,3 +28,9 @@ def test_a_group_of_many_copies_keeps_its_content_once(spark):
     assert set(kept) >= set(range(20, 35))
     assert sum(notice in r.text for r in kept.values()) == 1
     assert all(r.n_chars == len(r.text) and r.text.strip() for r in kept.values())
+
+
+def test_documents_without_language_labels_stay(spark):
+    texts = {1: made_up_page(1), 2: "12 !?", 3: None, 4: "é"}
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, texts, lang=None), "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: texts[1], 4: "é"}
