@@ -16,7 +16,7 @@ from listingscope.llm.decontamination import remove_benchmark_passages
 from listingscope.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from listingscope.llm.line_dedup import BLANKS, drop_common_lines
 from listingscope.llm.packing import pack_documents
-from listingscope.llm.shingle_join import similar_documents
+from listingscope.llm.shingle_join import keep_one_of_similar
 from listingscope.session import run_dir
 from listingscope.sources.tables import read_table
 
@@ -48,8 +48,7 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    copies = similar_documents(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return keep_one_of_similar(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

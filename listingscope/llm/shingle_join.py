@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import runs, small, texts_of
-from .linking import components, in_tiles, spanning_links
+from .linking import MOST_LARGE_KEYS, components, in_tiles, spanning_links
 
 #: Shingle hashes of a document that serve to find partners.  A pair at
 #: similarity s has none in common with a chance of at most (1 - s) ** 10.
 PROBES = 10
 MOST_BITS = 8192
 MOST_WORDS = 200_000
+#: Tells texts apart, also those that share an id.
+_TEXT_KEY = ["doc_id", "text_hash"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,10 +85,10 @@ def _sketches(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -
             own.append(bitmap(found, band, threshold))
             above.append(bitmap(found, band + 1, threshold))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
              pa.array(probes, pa.list_(pa.int64())), pa.array(bands, pa.int32()),
              pa.array(own, pa.binary()), pa.array(above, pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "probes", "band", "own_bits", "above_bits"])
+            names=["doc_id", "text_hash", "n_shingles", "digest", "probes", "band", "own_bits", "above_bits"])
 
 
 def _as_links(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -97,7 +99,7 @@ def _as_links(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 def _possible_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Connecting pairs of each unit whose bitmaps allow enough overlap."""
     for unit in runs(batches, "unit"):
-        ids, sizes = unit["doc_id"].to_numpy(), unit["n_shingles"].to_numpy()
+        ids, sizes = unit["row"].to_numpy(), unit["n_shingles"].to_numpy()
         bits = np.frombuffer(b"".join(unit["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
 
         def allowed(i, others):
@@ -115,7 +117,7 @@ def _exact_links(width: int, threshold: float, batches: Iterator[pa.RecordBatch]
     hashes = _WordHashes()
     percent = round(100 * threshold)
     for unit in runs(batches, "unit"):
-        ids = unit["doc_id"].to_numpy()
+        ids = unit["row"].to_numpy()
         sets = [shingles(text, width, hashes) for text in unit["text"].to_pylist()]
         sizes = np.array([len(found) for found in sets])
         everything, ends = np.concatenate(sets), np.cumsum(sizes)
@@ -143,42 +145,78 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5,
     document's own without any.  ``docs`` needs ``doc_id`` (long) and ``text``;
     other columns are ignored.  Documents without words, and null texts, link
     with nothing; a null id gets a null component.  Documents with equal sets
-    are compared once for all.
+    are compared once for all.  Rows that share an id are documents of their own.
     """
-    docs = docs.select("doc_id", "text")
+    return _grouped_rows(docs, threshold, width, tile_rows).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one_of_similar(docs: DataFrame, threshold: float = 0.8, width: int = 5,
+                        tile_rows: int = 2000) -> DataFrame:
+    """One row of each group of similar documents, one with the group's smallest ``doc_id``.
+
+    Exactly repeated ids and texts count as one row; rows with a null id stay.
+    """
+    rows = _stored(_grouped_rows(docs, threshold, width, tile_rows).filter("doc_id is not null"))
+    chosen = (rows.filter("doc_id = component_id and component is not null")
+              .groupBy("component").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("chosen")))
+    fates = _stored(rows.join(chosen, "row", "left").groupBy(_TEXT_KEY)
+                    .agg(F.max(F.coalesce("chosen", F.col("component").isNull())).alias("stays"),
+                         F.count("*").alias("times"))
+                    .filter("not stays or times > 1"))
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    kept = keyed.join(_text_keys(fates.filter("not stays")), _TEXT_KEY, "left_anti")
+    repeated = fates.filter("stays").select(_TEXT_KEY)
+    if not repeated.isEmpty():
+        kept = (kept.join(repeated, _TEXT_KEY, "left_anti")
+                .unionByName(kept.join(repeated, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)))
+    return kept.select(*docs.columns)
+
+
+def _grouped_rows(docs: DataFrame, threshold: float, width: int, tile_rows: int) -> DataFrame:
+    """Every row's number, id, text hash, ``component`` (a row number; null without words) and ``component_id``."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     long_links = "a long, b long"
     sketches = docs.mapInArrow(
         partial(_sketches, width, threshold),
-        "doc_id long, n_shingles long, digest binary, probes array<long>, band int, "
+        "doc_id long, text_hash long, n_shingles long, digest binary, probes array<long>, band int, "
         "own_bits binary, above_bits binary")
-    sketches = _stored(sketches)
+    # Stored with their numbers, which would not be the same when counted again.
+    sketches = _stored(sketches.withColumn("row", F.monotonically_increasing_id()))
     known = sketches.filter("n_shingles > 0 and doc_id is not null")
-    first = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    members = _stored(known.select("doc_id", "digest").join(first.withColumnRenamed("doc_id", "first"), "digest")
-                      .select("doc_id", "first").distinct())
+    first = known.groupBy("digest").agg(F.min("row").alias("first"), F.min("doc_id").alias("least_id"))
+    members = _stored(known.select("row", "digest").join(first, "digest").select("row", "first", "least_id"))
     # One row for each probe, in the document's own size band and the one above.
-    unique = known.join(first, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    probes = (unique.select("doc_id", "n_shingles", F.explode("probes").alias("probe"), "band", "own_bits", "above_bits")
-              .select("doc_id", "n_shingles", "probe", F.explode(F.array(
+    unique = known.join(first.select("digest", F.col("first").alias("row")), ["digest", "row"], "left_semi")
+    probes = (unique.select("row", "n_shingles", F.explode("probes").alias("probe"), "band", "own_bits", "above_bits")
+              .select("row", "n_shingles", "probe", F.explode(F.array(
                   F.struct("band", F.col("own_bits").alias("bits")),
                   F.struct((F.col("band") + 1).alias("band"), F.col("above_bits").alias("bits")))).alias("at"))
-              .select("doc_id", "n_shingles", F.xxhash64("probe", "at.band").alias("meeting"), "at.bits"))
-    possible = (_by_unit(in_tiles(probes, "meeting", F.xxhash64("doc_id"), tile_rows))
-                .select("unit", "doc_id", "n_shingles", "bits")
+              .select("row", "n_shingles", F.xxhash64("probe", "at.band").alias("meeting"), "at.bits"))
+    possible = (_by_unit(in_tiles(probes, "meeting", F.xxhash64("row"), tile_rows))
+                .select("unit", "row", "n_shingles", "bits")
                 .mapInArrow(partial(_possible_links, threshold), long_links))
-    clusters = _stored(components(possible))
-    texts = docs.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    tiled = in_tiles(clusters, "component", F.xxhash64("node"), tile_rows).select(F.col("node").alias("doc_id"), "unit")
-    exact = (_by_unit(texts.select("doc_id", "text").join(tiled, "doc_id"))
-             .select("unit", "doc_id", "text")
+    clusters = _stored(components(possible).withColumnRenamed("node", "row")
+                       .join(sketches.select("row", *_TEXT_KEY), "row"))
+    texts = docs.join(_text_keys(clusters), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    tiled = in_tiles(clusters, "component", F.xxhash64("row"), tile_rows).select(*_TEXT_KEY, "row", "unit")
+    exact = (_by_unit(texts.join(tiled, _TEXT_KEY).select("unit", "row", "text"))
              .mapInArrow(partial(_exact_links, width, threshold), long_links))
-    found = components(exact).withColumnsRenamed({"node": "first"})
-    groups = (members.join(found, "first", "left")
-              .select("doc_id", F.coalesce("component", "first").alias("component_id")))
-    return (sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+    found = components(exact).withColumnRenamed("node", "first")
+    named = found.join(members.filter("row = first").select("first", "least_id"), "first")
+    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = (members.join(found.join(names, "component"), "first", "left")
+              .select("row", F.coalesce("component", "first").alias("component"),
+                      F.coalesce("component_id", "least_id").alias("component_id")))
+    return (sketches.select("row", *_TEXT_KEY, "n_shingles").join(groups, "row", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
+def _text_keys(rows: DataFrame) -> DataFrame:
+    """The keys of stored rows; few are sent to all tasks, so that other texts need not be shuffled."""
+    keys = rows.select(_TEXT_KEY)
+    return F.broadcast(keys) if keys.count() <= MOST_LARGE_KEYS else keys
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared checkpoint folder."""
     return rows.checkpoint()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from listingscope.llm.shingle_join import similar_documents
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
 
@@ -34,3 +35,14 @@ def test_documents_without_language_labels_stay(spark):
     texts = {1: made_up_page(1), 2: "12 !?", 3: None, 4: "é"}
     kept = corpus_pipeline.keep_known_languages(spark, table(spark, texts, lang=None), "")
     assert {r.doc_id: r.text for r in kept.collect()} == {1: texts[1], 4: "é"}
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    copied, alone, twice = made_up_page(1), made_up_page(2), made_up_page(3)
+    rows = [(1, copied), (5, copied), (5, alone), (7, twice), (7, twice), (8, None), (None, alone)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in similar_documents(docs).filter("doc_id < 8").select("doc_id", "component_id").collect())
+    assert found == [(1, 1), (5, 1), (5, 5), (7, 7), (7, 7)]
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, copied), (5, alone), (7, twice), (8, None), (None, alone)], key=str)
