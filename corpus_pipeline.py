@@ -27,9 +27,9 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in a language; those that are null or have no letter go.
+    """Documents with a letter in their text; null texts and those without a letter go.
 
-    Without labels there is no language to learn, and every text with a letter stays.
+    Text in a language that no label names stays too, as it does without any labels.
     """
     model = train_language_model(docs)
     known = F.col("score") > 0 if model.languages == [UNKNOWN] else F.col("lang_pred") != UNKNOWN
