@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
@@ -44,10 +44,12 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data and credentials in every document."""
+    def count(kind: str) -> Column:
+        number = KINDS.index(kind)
+        return F.size(F.filter("certain", lambda span: span["kind"] == number)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("certain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS[:4])]
-    return found.select("doc_id", *counts, F.sha2(spans_as_text(F.col("certain")), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(spans_as_text(F.col("certain")), 256).alias("base_sha256"),
                         spans_as_text(F.array_sort(F.concat("certain", "added"))).alias("spans"))
 
 
