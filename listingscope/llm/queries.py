@@ -11,12 +11,14 @@ from ..session import run_dir
 from ..sources.tables import read_table
 from .decontamination import find_benchmark_passages
 from .embedding_links import link_embeddings
+from .importance import resample
 from .language_id import identify_languages, train_language_model
 from .line_dedup import drop_common_lines
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, spans_as_text
 from .sharding import reshard
 from .shingle_join import similar_documents
+from .source_audit import audit_sources
 from .token_counts import count_tokens
 from .url_rules import RULES_SCHEMA, judge_urls
 
@@ -108,3 +110,13 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share four fifths of their five-word shingles, by component."""
     return similar_documents(read_table(spark, folder, "documents"), threshold=0.8, width=5)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How every source's words differ from other sources and from its language."""
+    return audit_sources(read_table(spark, folder, "documents"), min_docs=3, top_terms=200)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)

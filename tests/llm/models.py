@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -137,3 +139,66 @@ def close_vectors(vectors: dict, cosine: float = 0.9) -> dict:
         count[b] += 1
     top = smallest_reachable(vectors, links)
     return {key: (count[key], top[key]) for key in vectors}
+
+
+def signatures(text: str | None, anchors: list[str]) -> frozenset:
+    """Pairs of content words after each anchor; see the operator for texts without any."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    content = [(i, word) for i, word in enumerate(words) if word not in anchors]
+    follows = [k for k, (i, _) in enumerate(content[:-1]) if i and words[i - 1] in anchors]
+    found = {(content[k][1], content[k + 1][1]) for k in follows}
+    return frozenset(found or set(zip(words, words[1:])) or {text or ""})
+
+
+def divergences(rows: list[tuple], min_docs: int, top: int) -> set:
+    """Audit of (text, lang, source) rows with plain loops over every term."""
+    times, docs, groups = defaultdict(int), defaultdict(int), set()
+    for text, lang, source in ((t or "", a or "", s or "") for t, a, s in rows):
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        groups.add((lang, source))
+        for term in terms:
+            times[lang, source, term] += 1
+            times[lang, None, term] += 1
+        for term in set(terms):
+            docs[lang, term] += 1
+    result = set()
+    for lang, source in groups:
+        kept = [term for (a, term), n in docs.items() if a == lang and n >= min_docs]
+
+        def shares(name):
+            total = sum(times[lang, name, term] for term in kept) + len(kept)
+            return {term: 1 + 10 ** 9 * (times[lang, name, term] + 1) // total for term in kept}
+
+        p, whole = shares(source), shares(None)
+        pairs = {other: sum((p[t] - q) ** 2 // q for t, q in shares(other).items())
+                 for a, other in groups if a == lang and other != source}
+        terms = {t: (p[t] - whole[t]) ** 2 // whole[t] for t in kept if times[lang, source, t] and p[t] > whole[t]}
+        for part, found, most in (("pair", pairs, None), ("term", terms, top)):
+            ordered = sorted(found.items(), key=lambda item: (-item[1], item[0].encode()))[:most]
+            result |= {(lang, source, part, item, value, rank) for rank, (item, value) in enumerate(ordered, 1)}
+    return result
+
+
+def drawn(texts: dict, target: list, percent: int, min_words: int, longest: int, buckets: int, seed: int) -> dict:
+    """Feature count, weight, score and rank of each document."""
+    def features(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text or ""))
+        return len(words), [zlib.crc32(" ".join(words[i:i + n]).encode()) % buckets
+                            for n in range(1, longest + 1) for i in range(len(words) - n + 1)]
+
+    found = {doc: features(text) for doc, text in texts.items()}
+    s, t = Counter(), Counter()
+    for _, buckets_of in found.values():
+        s.update(buckets_of)
+    for text in target:
+        t.update(features(text)[1])
+    size, wanted = sum(s.values()), sum(t.values())
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * (size + buckets) / ((s[b] + 1) * (wanted + buckets))))
+    scores = {}
+    for doc, (_, own) in found.items():
+        weight = sum(map(gain, own)) // len(own) if own else 0
+        h = int(hashlib.sha256(f"{seed}:{doc}".encode()).hexdigest()[:8], 16)
+        scores[doc] = weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
+    long = sorted((doc for doc in texts if found[doc][0] >= min_words), key=lambda doc: (-scores[doc][1], doc))
+    ranks = {doc: rank for rank, doc in enumerate(long[:percent * len(long) // 100], 1)}
+    return {doc: (len(found[doc][1]), *scores[doc], ranks.get(doc)) for doc in texts}
