@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .batches import small, texts_of
 
 #: Distinct words that a task holds before it hands them on.
@@ -54,6 +55,14 @@ def count_words(docs: DataFrame, words_of: Callable[[str], list[bytes]], by: lis
 
 
 def most_frequent(counts: DataFrame, most: int) -> list[str]:
-    """The ``most`` most frequent words, the same ones in every run."""
-    totals = counts.groupBy("word").agg(F.sum("times").alias("times"))
-    return [row.word for row in totals.orderBy(F.desc("times"), "word").limit(most).collect()]
+    """The most frequent words, at most ``most``: all that reach the lowest power of two that so few reach."""
+    work_dir(counts.sparkSession)
+    totals = counts.groupBy("word").agg(F.sum("times").alias("times")).withColumn(
+        "level", F.floor(F.log2("times") + 1e-9)).checkpoint()
+    least, found = 0, 0
+    for level, words in totals.groupBy("level").count().orderBy(F.desc("level")).collect():
+        found += words
+        if found > most:
+            least = level + 1
+            break
+    return [row.word for row in totals.filter(F.col("level") >= least).select("word").collect()]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from listingscope.llm import importance, source_audit, spot_signatures
+from listingscope.llm import importance, source_audit, spot_signatures, vocabulary
 from tests.llm import models
 
 
@@ -88,3 +88,10 @@ def test_importance_sample_of_odd_tables(spark, texts):
     found = importance.resample(docs, docs.limit(0), percent=100).collect()
     assert sorted(r.rank for r in found if r.rank) == [1, 2, 3] and len(found) == 4
     assert importance.resample(docs.limit(0), docs).count() == 0
+
+
+def test_most_frequent_words(spark):
+    counts = spark.createDataFrame([("a", 5), ("a", 4), ("b", 8), ("c", 3), ("d", 1), ("é", 2)], "word string, times long")
+    assert [sorted(vocabulary.most_frequent(counts, most)) for most in (1, 2, 4, 9)] == [
+        [], ["a", "b"], ["a", "b", "c", "é"], ["a", "b", "c", "d", "é"]]
+    assert vocabulary.most_frequent(counts.limit(0), 3) == []
