@@ -21,6 +21,15 @@ from listingscope.session import run_dir
 from listingscope.sources.tables import read_table
 
 
+#: Rows that go to Python at a time.  Spark's 10,000 whole texts would take hundreds of megabytes in every process.
+BATCH_ROWS = "1000"
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches that suit whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     """``n_chars`` follows the changed text, where there is such a column."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -31,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Text in a language that no label names stays too, as it does without any labels.
     """
+    _in_small_batches(spark)
     model = train_language_model(docs)
     known = F.col("score") > 0 if model.languages == [UNKNOWN] else F.col("lang_pred") != UNKNOWN
     return identify_languages(docs, model).filter(known).select(*docs.columns)
@@ -41,6 +51,7 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     So one of many copies keeps its content; documents left without any go.
     """
+    _in_small_batches(spark)
     found = drop_common_lines(docs, min_docs=10, keep_first=True)
     emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(BLANKS)) == "")
     return _with_length(found.filter(~emptied).select(*docs.columns))
@@ -48,16 +59,19 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
+    _in_small_batches(spark)
     return keep_one_of_similar(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark; those that mostly consist of them go."""
+    _in_small_batches(spark)
     return _with_length(remove_benchmark_passages(docs, read_table(spark, folder, "benchmark")))
 
 
 def packed_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of at most 2048, one row for each piece of a document."""
+    _in_small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(docs, tokenizer, end_id=1, capacity=2048)
 

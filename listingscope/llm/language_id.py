@@ -8,7 +8,6 @@ probabilities are calibrated with a temperature on examples kept apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from .batches import small, texts_of, with_columns
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -45,7 +43,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its calibrated probability; ``und`` and 0 without a letter."""
-        if not _LETTER.search(text):
+        if not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         features = ngram_counts(text) * self.idf
         scores = features @ self.weights / max(np.sqrt(features @ features), 1e-12) + self.bias

@@ -43,17 +43,20 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(tops)
 
 
-def in_tiles(rows: DataFrame, key: str, spread: Column, tile_rows: int) -> DataFrame:
+def in_tiles(rows: DataFrame, key: str, spread: Column, tile_rows: int,
+             weight: str | None = None, tile_weight: int = 1) -> DataFrame:
     """The rows with ``unit`` (long) and ``across``: any two rows of a key share a unit.
 
-    A key with up to ``tile_rows`` rows is one unit.  A larger one is cut into
+    A key with up to ``tile_rows`` rows, and ``tile_weight`` of ``weight`` if given, is one unit.  A larger one is cut into
     tiles by ``spread``, and each pair of tiles is a unit, so no task ever
     needs more than two tiles at once.  ``across`` marks units of two tiles,
     where only pairs from different ``tile``s are new.  ``rows`` should be stored, since they
     are counted first.
     """
-    large = (rows.groupBy(key).count().filter(F.col("count") > tile_rows)
-             .select(key, F.ceil(F.col("count") / tile_rows).cast("int").alias("tiles")).checkpoint())
+    tiles = F.count("*") / tile_rows
+    if weight:
+        tiles = F.greatest(tiles, F.least(F.sum(weight) / tile_weight, F.count("*")))
+    large = (rows.groupBy(key).agg(F.ceil(tiles).cast("int").alias("tiles")).filter("tiles > 1").checkpoint())
     if large.count() <= MOST_LARGE_KEYS:  # some MB at most
         large = F.broadcast(large)
     tiled = (rows.join(large, key, "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))

@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from .batches import runs, small, texts_of
 from .linking import MOST_LARGE_KEYS, components, in_tiles, spanning_links
 
-#: Shingle hashes of a document that serve to find partners.  A pair at
-#: similarity s has none in common with a chance of at most (1 - s) ** 10.
+#: Shingle hashes of a document that serve to find partners, unless all are
+#: wanted.  A pair at similarity s has none in common with a chance of at most
+#: (1 - s) ** 10.
 PROBES = 10
 MOST_BITS = 8192
 MOST_WORDS = 200_000
+#: Shingle hashes that a tile of texts holds, about 16 MB.
+TILE_SHINGLES = 2_000_000
 #: Tells texts apart, also those that share an id.
 _TEXT_KEY = ["doc_id", "text_hash"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +74,12 @@ def bitmap(found: np.ndarray, band: int, threshold: float) -> bytes:
     return np.packbits(marks).tobytes()
 
 
-def _sketches(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def needed_probes(size: int, threshold: float) -> int:
+    """How many of its smallest hashes a set needs to share one with every set linked to it."""
+    return size - math.ceil(threshold * size - 1e-9) + 1
+
+
+def _sketches(width: int, threshold: float, every_link: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     for batch in small(batches):
         sizes, digests, probes, bands, own, above = [], [], [], [], [], []
@@ -80,7 +88,7 @@ def _sketches(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -
             band = size_band(len(found), threshold) if len(found) else 0
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            probes.append(found[:PROBES].astype(np.int64))
+            probes.append(found[:needed_probes(len(found), threshold) if every_link else PROBES].astype(np.int64))
             bands.append(band)
             own.append(bitmap(found, band, threshold))
             above.append(bitmap(found, band + 1, threshold))
@@ -118,15 +126,14 @@ def _exact_links(width: int, threshold: float, batches: Iterator[pa.RecordBatch]
     percent = round(100 * threshold)
     for unit in runs(batches, "unit"):
         ids = unit["row"].to_numpy()
-        sets = [shingles(text, width, hashes) for text in unit["text"].to_pylist()]
+        sets = [shingles(text, width, hashes) for batch in small(unit.to_batches(), 100) for text in texts_of(batch)]
         sizes = np.array([len(found) for found in sets])
-        everything, ends = np.concatenate(sets), np.cumsum(sizes)
 
         def linked(i, others):
             result = np.zeros(len(others), bool)
             close = np.minimum(sizes[others], sizes[i]) * 100 >= percent * np.maximum(sizes[others], sizes[i])
             for k in np.flatnonzero(close):
-                other = everything[ends[others[k]] - sizes[others[k]]:ends[others[k]]]
+                other = sets[others[k]]
                 at = np.searchsorted(sets[i], other)
                 at[at == sizes[i]] = 0
                 shared = np.count_nonzero(sets[i][at] == other)
@@ -138,7 +145,7 @@ def _exact_links(width: int, threshold: float, batches: Iterator[pa.RecordBatch]
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5,
-                      tile_rows: int = 2000) -> DataFrame:
+                      tile_rows: int = 2000, every_link: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
@@ -146,8 +153,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5,
     other columns are ignored.  Documents without words, and null texts, link
     with nothing; a null id gets a null component.  Documents with equal sets
     are compared once for all.  Rows that share an id are documents of their own.
+
+    A link is missed with a chance of about one in ten million.  With
+    ``every_link`` none is, for several times the work on long documents.
     """
-    return _grouped_rows(docs, threshold, width, tile_rows).select("doc_id", "n_shingles", "component_id")
+    return _grouped_rows(docs, threshold, width, tile_rows, every_link).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_similar(docs: DataFrame, threshold: float = 0.8, width: int = 5,
@@ -172,12 +182,12 @@ def keep_one_of_similar(docs: DataFrame, threshold: float = 0.8, width: int = 5,
     return kept.select(*docs.columns)
 
 
-def _grouped_rows(docs: DataFrame, threshold: float, width: int, tile_rows: int) -> DataFrame:
+def _grouped_rows(docs: DataFrame, threshold: float, width: int, tile_rows: int, every_link: bool = False) -> DataFrame:
     """Every row's number, id, text hash, ``component`` (a row number; null without words) and ``component_id``."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     long_links = "a long, b long"
     sketches = docs.mapInArrow(
-        partial(_sketches, width, threshold),
+        partial(_sketches, width, threshold, every_link),
         "doc_id long, text_hash long, n_shingles long, digest binary, probes array<long>, band int, "
         "own_bits binary, above_bits binary")
     # Stored with their numbers, which would not be the same when counted again.
@@ -196,9 +206,10 @@ def _grouped_rows(docs: DataFrame, threshold: float, width: int, tile_rows: int)
                 .select("unit", "row", "n_shingles", "bits")
                 .mapInArrow(partial(_possible_links, threshold), long_links))
     clusters = _stored(components(possible).withColumnRenamed("node", "row")
-                       .join(sketches.select("row", *_TEXT_KEY), "row"))
+                       .join(sketches.select("row", "n_shingles", *_TEXT_KEY), "row"))
     texts = docs.join(_text_keys(clusters), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
-    tiled = in_tiles(clusters, "component", F.xxhash64("row"), tile_rows).select(*_TEXT_KEY, "row", "unit")
+    tiled = (in_tiles(clusters, "component", F.xxhash64("row"), tile_rows, "n_shingles", TILE_SHINGLES)
+             .select(*_TEXT_KEY, "row", "unit"))
     exact = (_by_unit(texts.join(tiled, _TEXT_KEY).select("unit", "row", "text"))
              .mapInArrow(partial(_exact_links, width, threshold), long_links))
     found = components(exact).withColumnRenamed("node", "first")
