@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import os
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from ..session import bounded_listing, exists, make_dir, run_dir
 from ..sources.tables import listing_files, listing_rows
 from ..streaming import replay, report_jobs, text_jobs
 from ..streaming.report_jobs import run_to_end
+from ..streaming.sources import listing_stream
 
 INCOMING = "incoming"
 SECOND = "incoming_b"
@@ -278,11 +280,11 @@ def _watermarks(spark: SparkSession, folder: str, base: str, dirs: tuple[str, ..
 def _window_counts(spark: SparkSession, folder: str, name: str,
                    dirs: tuple[str, ...], files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     root, base = _replayed(spark, folder, name, dirs)
-    watch = os.path.join(root, "{" + ",".join(dirs) + "}")
     out = os.path.join(base, "counts")
     watermarks = _watermarks(spark, folder, base, dirs)
     _started(spark, lambda: text_jobs.start_window_word_counts(
-        spark, watch, out, os.path.join(base, "checkpoint"), files_per_batch, watermarks=watermarks))
+        spark, [os.path.join(root, d) for d in dirs], out, os.path.join(base, "checkpoint"),
+        files_per_batch if len(dirs) == 1 else None, watermarks=watermarks))
     return spark.read.parquet(out).select("window_start", "window_end", "word", "count")
 
 
@@ -292,10 +294,48 @@ def stream_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_union_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding-window counts over both watched directories as one stream."""
+    """Sliding-window counts over the streams of both watched directories, merged."""
     return _window_counts(spark, folder, "union-window-counts", (INCOMING, SECOND))
 
 
+def live_title_word_counts(spark: SparkSession, folder: str, seconds: float = 10) -> DataFrame:
+    """A live view of title words over both watched directories, by the clock.
+
+    The counts go to the console as their windows close, and to the table that
+    is returned.  All files but the last to arrive are there at the start; the
+    last one comes when the ``seconds`` of a window have passed, which closes
+    the windows before it.
+    """
+    base = run_dir(spark, "live-words")
+    root = os.path.join(base, "watch")
+    files = _arrivals(spark, folder, (INCOMING, SECOND))
+    rows = listing_rows(spark, folder)
+    with_rows = files.join(rows.select("file_name"), "file_name", "left_semi")
+    last = with_rows.agg(F.max_by("file_name", F.struct("arrived_at", "file_name"))).first()[0]
+    watches = [make_dir(spark, os.path.join(root, d)) for d in (INCOMING, SECOND)]
+    replay.replay(files.filter(~F.col("file_name").eqNullSafe(F.lit(last))), rows, root)
+    out = os.path.join(base, "counts")
+
+    def started(*sink: str):
+        counts = text_jobs.live_word_counts(*(listing_stream(spark, watch) for watch in watches))
+        return text_jobs.start_append_sink(counts, *sink)
+
+    with stream_settings(spark):
+        queries = [started(), started("parquet", out, os.path.join(base, "checkpoint"))]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        time.sleep(seconds + 0.1)
+        replay.replay(files.filter(F.col("file_name") == last), rows, root)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    schema = "window_start timestamp, window_end timestamp, word string, count long"
+    return spark.read.schema(schema).parquet(out)
+
+
 def stream_distinct_digit_words(spark: SparkSession, folder: str) -> DataFrame:
     """Digit-bearing words, each emitted once, from the main directory's stream."""
     watch, base = _replayed(spark, folder, "digit-words")
@@ -334,7 +374,7 @@ def text_stream_analytics(spark: SparkSession, folder: str,
     table, ``output`` naming the stream.
     """
     root, base = _replayed(spark, folder, "text-streams", (INCOMING, SECOND))
-    both = os.path.join(root, "{" + INCOMING + "," + SECOND + "}")
+    both = [os.path.join(root, INCOMING), os.path.join(root, SECOND)]
     with stream_settings(spark, large_state=True):
         queries = {
             "window_counts": text_jobs.start_window_word_counts(
@@ -343,7 +383,7 @@ def text_stream_analytics(spark: SparkSession, folder: str,
                 watermarks=_watermarks(spark, folder, base, (INCOMING,))),
             "union_counts": text_jobs.start_window_word_counts(
                 spark, both, os.path.join(base, "union_counts"),
-                os.path.join(base, "checkpoint-union"), files_per_batch,
+                os.path.join(base, "checkpoint-union"), None,
                 watermarks=_watermarks(spark, folder, base, (INCOMING, SECOND))),
             "digit_words": text_jobs.start_distinct_digit_words(
                 spark, os.path.join(root, INCOMING), os.path.join(base, "digit_words"),
