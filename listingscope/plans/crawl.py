@@ -6,24 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..session import bounded_listing, run_dir
+from ..session import run_dir
 from ..sources import pages
 from ..sources.tables import crawl_seeds, result_pages
 
 
-# Stored archive: page columns, then the folder levels seed and page number.
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("html", T.StringType()),
-    T.StructField("seed_id", T.LongType()),
-    T.StructField("archive_no", T.StringType()),
-])
-
-
 def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """URLs of every result page of every seed."""
     return pages.page_manifest(crawl_seeds(spark, folder))
@@ -32,29 +20,22 @@ def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def _stored(spark: SparkSession, archive: DataFrame, name: str) -> DataFrame:
     """The archive, written to a new folder and read back."""
     path = os.path.join(run_dir(spark, name), "archive")
-    pages.write_page_archive(archive, path)
-    with bounded_listing(spark):
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    pages.update_page_archive(archive, path)
+    return pages.read_page_archive(spark, path)
 
 
 def page_archive_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the latest fetch of each result page, then read the archive back.
-
-    The archive is written under the shared work folder, one folder per
-    seed and page, so a re-run replaces only the pages it fetched again.
-    """
-    stored = _stored(spark, pages.latest_pages(result_pages(spark, folder)), "page-archive")
-    return stored.select("seed_id", "archive_no", "page_id", "url", "fetched_at", "html")
+    """Store the latest fetch of each result page, then read the archive back."""
+    return _stored(spark, pages.latest_pages(result_pages(spark, folder)), "page-archive")
 
 
 def crawl_page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Store the latest HTML of each page the seeds ask for, then read it back."""
     manifest = pages.page_manifest(crawl_seeds(spark, folder))
     latest = pages.latest_pages(result_pages(spark, folder))
-    archived = pages.seed_page_archive(manifest, latest)
-    stored = _stored(spark, archived.withColumnRenamed("page_no", "archive_no"), "crawl-archive")
-    return stored.select("seed_id", F.col("archive_no").cast("int").alias("page_no"),
-                         "page_id", "fetched_at", "html")
+    archived = pages.seed_page_archive(manifest, latest).withColumn("archive_no", F.col("page_no").cast("string"))
+    return _stored(spark, archived, "crawl-archive").select(
+        "seed_id", F.col("archive_no").cast("int").alias("page_no"), "page_id", "fetched_at", "html")
 
 
 def recrawl_queue(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,27 @@ under its page number, a later fetch replacing an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import exists, work_dir
 
 # Marker in a result-page URL that precedes the page number.
 PAGE_MARKER = "pagina"
 
+# Folders of a stored archive.
+ARCHIVE_BUCKETS = 16
+
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("seed_id", T.LongType()),
+    T.StructField("archive_no", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
 
 def page_manifest(seeds: DataFrame) -> DataFrame:
     """``seed_id, page_no, url`` for pages 1..pages of every seed.
@@ -54,15 +69,45 @@ def latest_pages(pages: DataFrame) -> DataFrame:
                          "page_id", "url", "fetched_at", "html")
 
 
-def write_page_archive(archive: DataFrame, path: str) -> None:
-    """Store the archive with one folder per seed and page number.
+def update_page_archive(pages: DataFrame, path: str, buckets: int = ARCHIVE_BUCKETS) -> None:
+    """Store fetched pages in the archive at ``path``, each replacing its earlier fetch.
 
-    Dynamic partition overwrite replaces exactly the pages present in this
-    run and leaves every other stored page as it was.
+    Pages are kept by seed and page number in ``buckets`` hash buckets, so the
+    archive has few folders however many pages it holds.  Only the buckets that
+    this run's pages fall into are written again; a page stays as it is when
+    its stored fetch is newer.  An archive keeps its number of buckets.  Runs
+    must come one after another.
     """
-    (archive.repartition("seed_id", "archive_no").write
-     .option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").partitionBy("seed_id", "archive_no").parquet(path))
+    spark = pages.sparkSession
+    pages = pages.select(*ARCHIVE_SCHEMA.fieldNames())
+    if exists(spark, path):
+        work_dir(spark)
+        bucketed = _with_bucket(pages, buckets)
+        touched = [row.bucket for row in bucketed.select("bucket").distinct().collect()]  # at most one for each bucket
+        stored = _stored_pages(spark, path).filter(F.col("bucket").isin(touched))
+        same = ["seed_id", "archive_no"]
+        newest = (bucketed.select(*same, "fetched_at", "page_id").union(stored.select(*same, "fetched_at", "page_id"))
+                  .groupBy(*same).agg(F.max(F.struct("fetched_at", "page_id")).alias("newest")))
+        # Stored first: the buckets it was read from are about to be replaced.
+        pages = (bucketed.unionByName(stored).join(newest, same)
+                 .filter(F.struct("fetched_at", "page_id") == F.col("newest"))
+                 .drop("newest", "bucket").dropDuplicates(same).checkpoint())
+    (_with_bucket(pages, buckets).repartition("bucket").write
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def _with_bucket(pages: DataFrame, buckets: int) -> DataFrame:
+    return pages.withColumn("bucket", F.pmod(F.xxhash64("seed_id", "archive_no"), F.lit(buckets)).cast("int"))
+
+
+def _stored_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's pages with their ``bucket``, the folder they are in."""
+    return spark.read.schema(T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
+
+
+def read_page_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's pages: ``seed_id, archive_no, page_id, url, fetched_at, html``."""
+    return _stored_pages(spark, path).drop("bucket")
 
 
 def seed_page_archive(manifest: DataFrame, archive: DataFrame) -> DataFrame:

@@ -97,9 +97,9 @@ def test_page_archive_rerun_replaces_only_refetched_pages(spark):
         [(3, 7, 2, "http://h/x/pagina2", t + dt.timedelta(hours=1), 200, "<p>c</p>")],
         first.schema)
     path = os.path.join(tempfile.mkdtemp(prefix="archive-"), "a")
-    pages.write_page_archive(pages.latest_pages(first), path)
-    pages.write_page_archive(pages.latest_pages(later), path)
-    stored = spark.read.schema(crawl.ARCHIVE_SCHEMA).parquet(path)
+    pages.update_page_archive(pages.latest_pages(first), path)
+    pages.update_page_archive(pages.latest_pages(later), path)
+    stored = pages.read_page_archive(spark, path)
     assert sorted((r.archive_no, r.html) for r in stored.collect()) == [("1", "<p>a</p>"),
                                                                          ("2", "<p>c</p>")]
 
