@@ -190,6 +190,22 @@ def neighborhood_summary(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _extremes_of_summaries() -> list[Column]:
+    """The cheapest and the most expensive row among the extreme rows of summaries."""
+    def key(name: str, price: Column) -> Column:
+        return F.struct(price.alias("p"), *[F.col(f"{name}.{c}") for c in TIE_BREAK_COLUMNS])
+
+    return [F.min_by(CHEAPEST, key(CHEAPEST, F.col(f"{CHEAPEST}.price"))).alias(CHEAPEST),
+            F.min_by(MOST_EXPENSIVE, key(MOST_EXPENSIVE, -F.col(f"{MOST_EXPENSIVE}.price"))).alias(MOST_EXPENSIVE)]
+
+
+def merged_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One summary from those of parts of the rows, such as files."""
+    return summaries.groupBy(*by, "neighborhood").agg(
+        *[F.sum(name).alias(name) for name in ("property_count", "price_sum", "area_sum", "price_per_m2_sum")],
+        F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"), *_extremes_of_summaries())
+
+
 def report_tables(summary: DataFrame, by: Sequence[str] = (),
                   top_k: int = TOP_ROWS) -> dict[str, DataFrame]:
     """The five report tables derived from a neighborhood summary."""
@@ -205,13 +221,7 @@ def report_tables(summary: DataFrame, by: Sequence[str] = (),
         F.sum("price_per_m2_sum").alias("price_per_m2_sum"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
-        F.min_by(CHEAPEST, F.struct(F.col(f"{CHEAPEST}.price"),
-                                    *[F.col(f"{CHEAPEST}.{c}") for c in TIE_BREAK_COLUMNS])
-                 ).alias(CHEAPEST),
-        F.min_by(MOST_EXPENSIVE, F.struct(-F.col(f"{MOST_EXPENSIVE}.price"),
-                                          *[F.col(f"{MOST_EXPENSIVE}.{c}")
-                                            for c in TIE_BREAK_COLUMNS])
-                 ).alias(MOST_EXPENSIVE),
+        *_extremes_of_summaries(),
     ).filter(F.col("n") > 0)
     overall = totals.select(
         *by, F.col("n").alias("total_properties"),

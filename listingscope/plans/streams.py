@@ -121,17 +121,9 @@ def _shared_watch(spark: SparkSession, folder: str, dirs: tuple[str, ...]) -> st
 
 
 def _replayed(spark: SparkSession, folder: str, name: str,
-              dirs: tuple[str, ...] = (INCOMING,), shared: bool = True) -> tuple[str, str]:
-    """``(watch root, run folder)``: replayed files and a fresh folder for outputs.
-
-    Jobs that change the watched files (deleting some) ask for their own copy.
-    """
-    base = run_dir(spark, name)
-    if shared:
-        return _shared_watch(spark, folder, dirs), base
-    root = os.path.join(base, "watch")
-    _replay_into(spark, folder, root, dirs)
-    return root, base
+              dirs: tuple[str, ...] = (INCOMING,)) -> tuple[str, str]:
+    """``(watch root, run folder)``: replayed files and a fresh folder for outputs."""
+    return _shared_watch(spark, folder, dirs), run_dir(spark, name)
 
 
 def per_file_market_report(spark: SparkSession, folder: str,
@@ -232,22 +224,43 @@ def _report_table(spark: SparkSession, out: str) -> DataFrame:
                                            "avg_price_per_m2")
 
 
+def _deleted(files: DataFrame) -> DataFrame:
+    """Files deleted by the time the last file arrives."""
+    return files.filter(F.col("deleted_at") <= files.select(F.max("arrived_at")).scalar())
+
+
 def cumulative_report_rescan(spark: SparkSession, folder: str) -> DataFrame:
     """Last report of the rescanning cumulative stream.
 
-    Files deleted by the time the last file arrives are removed from the
-    watched directory before the stream runs, so the final reread misses
-    them, as a live deployment would.
+    Files deleted by the time the last file arrives are never replayed, so the
+    final reread misses them, as a live deployment would.
     """
-    root, base = _replayed(spark, folder, "rescan-report", shared=False)
+    base = run_dir(spark, "rescan-report")
+    root, out = os.path.join(base, "watch"), os.path.join(base, "reports")
     files = _arrivals(spark, folder, (INCOMING,))
-    last = files.select(F.max("arrived_at")).scalar()
-    gone = files.filter(F.col("deleted_at").isNotNull() & (F.col("deleted_at") <= last))
-    replay.remove_files(root, ((r.watch_dir, r.file_name)
-                               for r in gone.select("watch_dir", "file_name").toLocalIterator()))
-    out = os.path.join(base, "reports")
-    _started(spark, lambda: report_jobs.start_rescan_report(
-        spark, os.path.join(root, INCOMING), out, os.path.join(base, "checkpoint")))
+    watch = make_dir(spark, os.path.join(root, INCOMING))
+    replay.replay(files.join(_deleted(files), "file_name", "left_anti"), listing_rows(spark, folder), root)
+    _started(spark, lambda: report_jobs.start_rescan_report(spark, watch, out, os.path.join(base, "checkpoint")))
+    return _report_table(spark, out)
+
+
+def cumulative_report_present_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Last report of the cumulative stream that forgets deleted files without rereading the others.
+
+    All files but the last arrive and are summarised, then some are deleted.
+    The last arrival brings the report up to date.
+    """
+    base = run_dir(spark, "present-files-report")
+    root, out = os.path.join(base, "watch"), os.path.join(base, "reports")
+    files, rows = _arrivals(spark, folder, (INCOMING,)), listing_rows(spark, folder)
+    watch = make_dir(spark, os.path.join(root, INCOMING))
+    last = files.agg(F.max_by("file_name", F.struct("arrived_at", "file_name"))).first()[0]
+    is_last = F.col("file_name").eqNullSafe(F.lit(last))
+    for arriving in (files.filter(~is_last), files.filter(is_last)):
+        replay.replay(arriving, rows, root)
+        _started(spark, lambda: report_jobs.start_present_files_report(
+            spark, watch, out, os.path.join(base, "checkpoint")))
+        replay.remove_files(_deleted(files).filter(~is_last), root)
     return _report_table(spark, out)
 
 

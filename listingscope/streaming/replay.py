@@ -148,12 +148,18 @@ def replay(files: DataFrame, rows: DataFrame, root: str) -> int:
     return int(written["rows"] or 0)
 
 
-def remove_files(root: str, files: Iterator[tuple[str, str]]) -> None:
-    """Delete replayed files, given ``(watch_dir, file_name)`` pairs."""
-    for watch_dir, name in files:
-        path = os.path.join(mounted_path(root), watch_dir, name)
-        if os.path.exists(path):
-            os.remove(path)
+def remove_files(files: DataFrame, root: str) -> int:
+    """Delete replayed files (``watch_dir, file_name``) in Spark tasks; returns how many there were."""
+    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            paths = [os.path.join(mounted_path(root), *names) for names in zip(batch["watch_dir"], batch["file_name"])]
+            present = [path for path in paths if os.path.exists(path)]
+            for path in present:
+                os.remove(path)
+            yield pd.DataFrame({"removed": [len(present)]})
+
+    removed = files.select("watch_dir", "file_name").mapInPandas(remove, "removed long")
+    return removed.agg(F.sum("removed")).first()[0] or 0
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

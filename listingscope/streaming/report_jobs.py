@@ -25,12 +25,14 @@ from ..operators import report
 from ..operators.clean import clean_listings, guarded_area, is_valid
 from ..operators.ordered import with_positions, with_running
 from ..schema import TIMED_LISTING_SCHEMA
+from ..session import exists
 from ..sources.csv_files import read_listing_csv
 from .sources import arrival_stream, file_name_of, listing_stream, read_arrived_files
 
 log = logging.getLogger(__name__)
 
 BATCH_LOG = "batches"
+FILE_SUMMARIES = "file_summaries"
 # Order in which a stream takes files: modification (arrival) time, then name.
 ARRIVAL_ORDER = ["arrived_at", "file_name"]
 
@@ -232,6 +234,50 @@ def start_rescan_report(spark: SparkSession, watch: str, out: str, checkpoint: s
     return writer.start()
 
 
+class PresentFilesReport:
+    """``foreachBatch`` function: a report over the files still in the directory, without rereading them.
+
+    Each batch stores a summary of every file that it brings.  The report
+    merges the stored summaries of the files that are there now, so a deleted
+    file drops out at the next arrival and no file is read twice.
+    """
+
+    def __init__(self, watch: str, out: str, schema=TIMED_LISTING_SCHEMA):
+        self.watch = watch
+        self.out = out
+        self.schema = schema
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Only the directory is listed; the files stay closed.
+        name = F.element_at(F.split("path", "/"), -1).alias("file_name")
+        present = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(self.watch)
+        present = present.select("path", F.url_decode(name).alias("file_name"))
+        paths = [row.path for row in batch.join(present, "path", "left_semi").select("path").collect()]
+        stored = os.path.join(self.out, FILE_SUMMARIES)
+        if paths:
+            rows = read_arrived_files(spark, paths, self.schema)
+            write_batch_table(report.neighborhood_summary(clean_listings(rows, keep=["file_name"]), by=["file_name"]),
+                              stored, batch_id)
+        if not exists(spark, stored):
+            return
+        summaries = spark.read.parquet(stored).join(present.select("file_name"), "file_name", "left_semi")
+        merged = report.merged_summaries(summaries).cache()
+        try:
+            write_report_tables(report.report_tables(merged), self.out)
+        finally:
+            merged.unpersist()
+
+
+def start_present_files_report(spark: SparkSession, watch: str, out: str, checkpoint: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Cumulative report that forgets deleted files and reads each file once."""
+    writer = (arrival_stream(spark, watch).writeStream.foreachBatch(PresentFilesReport(watch, out))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def arrival_positions(batch_log: DataFrame) -> DataFrame:
     """The log with ``batch_id`` replaced by each file's position in arrival order.
 

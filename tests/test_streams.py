@@ -146,7 +146,7 @@ def test_rescan_report_drops_deleted_files(spark):
     base = folder()
     root = os.path.join(base, "watch")
     replay.replay(files, rows, root)
-    replay.remove_files(root, [("incoming", "b.csv")])
+    assert replay.remove_files(files.filter("file_name = 'b.csv'"), root) == 1
     out = os.path.join(base, "out")
     run_to_end(lambda: report_jobs.start_rescan_report(
         spark, os.path.join(root, "incoming"), out, os.path.join(base, "ck")))
@@ -154,6 +154,28 @@ def test_rescan_report_drops_deleted_files(spark):
     assert got == ["norte"]
 
 
+def test_summaries_of_present_files_give_the_report_of_a_full_reread(spark):
+    files = arrivals(spark, ["a.csv", "b b.csv", "c.csv", "empty.csv", "last.csv"])
+    rows = spark.createDataFrame([
+        listing("a.csv", 1, "cheap", 10.0, "Norte"), listing("a.csv", 2, "x", 90.0, "Sur"),
+        listing("b b.csv", 3, "cheapest", 1.0, "Norte"), listing("b b.csv", 4, "dearest", 900.0, "Este"),
+        listing("c.csv", 5, "dear", 500.0, "Norte"), listing("c.csv", 6, "also cheap", 10.0, "Sur"),
+        listing("last.csv", 7, "y", 50.0, "Norte")], ROWS)
+    root, is_last = folder(), "file_name = 'last.csv'"
+    watch, outs = os.path.join(root, "incoming"), [os.path.join(root, name) for name in ("merged", "reread")]
+    for arriving in (files.filter(f"not {is_last}"), files.filter(is_last)):
+        replay.replay(arriving, rows, root)
+        for start, out in zip((report_jobs.start_present_files_report, report_jobs.start_rescan_report), outs):
+            run_to_end(lambda: start(spark, watch, out, f"{out}-checkpoint"))
+        replay.remove_files(files.filter("file_name = 'b b.csv'"), root)
+    for table in ("by_neighborhood", "overall", "price_range", "top_neighborhoods", "featured"):
+        merged, reread = (spark.read.parquet(os.path.join(out, table)) for out in outs)
+        assert merged.columns == reread.columns and merged.count() > 0
+        assert_rows_close(spark_rows(merged), spark_rows(reread))
+    titles = [r.title for r in spark.read.parquet(os.path.join(outs[0], "featured")).orderBy("kind").collect()]
+    assert titles == ["also cheap", "dear"]
+
+
 def test_ingest_stream_keeps_awkward_text(spark):
     files = arrivals(spark, ["q.csv"])
     # Made-up rows with commas, quotes, empty text and nulls.
