@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordered import with_positions
-from ..session import bounded_listing, exists, make_dir, run_dir
+from ..session import bounded_listing, exists, folder_names, make_dir, remove_made, run_dir
 from ..sources.tables import listing_files, listing_rows
-from ..streaming import replay, report_jobs, text_jobs
+from ..streaming import catalog, replay, report_jobs, text_jobs
 from ..streaming.report_jobs import run_to_end
 from ..streaming.sources import listing_stream
 
@@ -370,6 +370,44 @@ def stream_listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_listing_catalog(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The current state of every listing, from a catalog updated as files arrive in either directory."""
+    root, base = _replayed(spark, folder, "listing-catalog", (INCOMING, SECOND))
+    path = os.path.join(base, "catalog")
+    _started(spark, lambda: catalog.start_listing_catalog(
+        spark, [os.path.join(root, INCOMING), os.path.join(root, SECOND)], path,
+        os.path.join(base, "checkpoint"), files_per_batch))
+    return catalog.read_listing_catalog(spark, path)
+
+
+def per_file_report_history(spark: SparkSession, folder: str,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """All five report tables of every arriving file, stacked.
+
+    The last batch runs twice, as after a failure just before its commit, and
+    replaces what it wrote the first time.
+    """
+    watch, base = _replayed(spark, folder, "per-file-history")
+    out, checkpoint = os.path.join(base, "reports"), os.path.join(base, "checkpoint")
+
+    def run() -> None:
+        _started(spark, lambda: report_jobs.start_per_file_report(
+            spark, os.path.join(watch, INCOMING), out, checkpoint, files_per_batch))
+
+    run()
+    commits = os.path.join(checkpoint, "commits")
+    done = [int(name) for name in folder_names(spark, commits) if name.isdigit()]
+    if done:
+        for name in (f"{max(done)}", f".{max(done)}.crc"):
+            remove_made(spark, os.path.join(commits, name))
+        run()
+    with bounded_listing(spark):
+        tables = {name: spark.read.parquet(os.path.join(out, name))
+                  for name in folder_names(spark, out) if name in report_jobs.STACKED or name == report_jobs.BATCH_LOG}
+    positions = report_jobs.arrival_positions(_exact_arrivals(spark, folder, tables.pop(report_jobs.BATCH_LOG)))
+    return report_jobs.stacked_reports(tables, positions)
+
+
 def watermark_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the 30 s watermark of the one-file-per-batch title stream ignores."""
     files = _arrivals(spark, folder, (INCOMING,))

@@ -138,3 +138,17 @@ HAVING start_us + 10000000 <= (SELECT epoch_us(max(scraped_at)) FROM accepted) -
 STREAM_WINDOW_WORD_COUNTS_SQL = _closed_windows(_INCOMING)
 
 STREAM_UNION_WORD_COUNTS_SQL = _closed_windows(_BOTH)
+
+STREAM_LISTING_CATALOG_SQL = """
+SELECT url, title, price, location, neighborhood, rooms, bathrooms, area_m2, publisher, first_seen, last_seen, files
+FROM (
+  SELECT r.*, min(scraped_at) OVER listing AS first_seen, max(scraped_at) OVER listing AS last_seen,
+         count(DISTINCT file_name) OVER listing AS files,
+         row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC, arrived_at DESC, file_name DESC,
+           title DESC NULLS LAST, price DESC NULLS LAST, location DESC NULLS LAST, neighborhood DESC NULLS LAST,
+           rooms DESC NULLS LAST, bathrooms DESC NULLS LAST, area_m2 DESC NULLS LAST, publisher DESC NULLS LAST) AS back
+  FROM listing_rows r JOIN listing_files USING (file_name)
+  WHERE url NOT IN ('', 'N/A')
+  WINDOW listing AS (PARTITION BY url)
+) WHERE back = 1
+"""

@@ -89,6 +89,18 @@ def make_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    storage, target = _located(spark, path)
+    return [entry.getPath().getName() for entry in storage.listStatus(target)] if storage.exists(target) else []
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the running job made itself."""
+    storage, target = _located(spark, path)
+    storage.delete(target, True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the work folder for one run of one job."""
     return make_dir(spark, f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")

@@ -17,7 +17,7 @@ import logging
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -289,6 +289,35 @@ def arrival_positions(batch_log: DataFrame) -> DataFrame:
     return with_positions(batch_log.drop("batch_id"), ARRIVAL_ORDER, name="batch_id")
 
 
+# Report tables as they are stacked: name in the stack, and order of a file's rows.
+STACKED = {
+    "by_neighborhood": ("neighborhoods", ["-property_count", "neighborhood"]),
+    "overall": ("overall", ["1"]),
+    "price_range": ("price_range", ["1"]),
+    "top_neighborhoods": ("top_neighborhoods", ["rank"]),
+    "featured": ("featured", ["kind"]),
+}
+STACK_COLUMNS = ("neighborhood string, property_count long, total_properties long, avg_price double, avg_area_m2 double, "
+                 "avg_price_per_m2 double, min_price double, max_price double, price_range double, title string, "
+                 "price double, area_m2 double, publisher string, price_per_m2 double")
+
+
+def stacked_reports(tables: dict[str, DataFrame], positions: DataFrame) -> DataFrame:
+    """The five tables of per-file reports as one: ``batch_id, processed_at, report, rank`` and all their columns.
+
+    ``positions`` gives each file's ``batch_id`` and ``processed_at``.  Columns that a report lacks are null.
+    """
+    spark = positions.sparkSession
+    stack = spark.createDataFrame([], f"file_name string, report string, rank int, {STACK_COLUMNS}")
+    for name, table in tables.items():
+        report_name, order = STACKED[name]
+        rank = F.row_number().over(Window.partitionBy("file_name").orderBy(*map(F.expr, order))).cast("int")
+        table = table.withColumn("rank", rank).withColumn("report", F.lit(report_name))
+        stack = stack.unionByName(table.select(*(c for c in stack.columns if c in table.columns)), allowMissingColumns=True)
+    return stack.join(positions.select("file_name", "batch_id", "processed_at"), "file_name").select(
+        "batch_id", "processed_at", *stack.columns[1:])
+
+
 def cumulative_history(batch_log: DataFrame) -> DataFrame:
     """Overall statistics of all files received up to and including each file.
 
