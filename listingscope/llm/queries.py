@@ -16,7 +16,7 @@ from .language_id import identify_languages, train_language_model
 from .line_dedup import drop_common_lines
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, spans_as_text
-from .sharding import reshard
+from .sharding import reshard, write_affected_shards
 from .shingle_join import similar_documents
 from .source_audit import audit_sources
 from .token_counts import count_tokens
@@ -75,6 +75,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     by_source = F.pmod(F.xxhash64("source"), F.lit(SHARDS))
     placed = reshard(docs, by_source, dict.fromkeys(range(SHARDS), 1.0), row_bytes=8)
+    path = run_dir(spark, "shards") + "/affected"
+    affected = write_affected_shards(placed, path)
+    if affected:  # the other shards keep their files
+        placed = spark.read.parquet(path).unionByName(placed.filter(~F.col("shard").isin(affected)))
     return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -1,6 +1,6 @@
 """Moving documents between shards so that the shards' sizes match new capacities.
 
-The documents of a shard are grouped into blocks by a hash of their id.  A
+The documents of a shard are grouped into blocks by a hash of id and text.  A
 minimum-cost flow from the old shards' sizes to the new capacities tells how
 many bytes should go where with the fewest bytes moved, and blocks fill these
 transfers.  Only shards that gain or lose blocks need new files.
@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows of a file, and of a task that writes one.
+FILE_ROWS = 50_000
+
+
 def cheapest_flow(sizes: dict[int, int], capacities: dict[int, int]) -> dict[tuple[int, int], int]:
     """Bytes to send from each old to each new shard, with the fewest bytes changing shard.
 
@@ -97,7 +101,7 @@ def reshard(docs: DataFrame, old_shard: Column, shares: dict[int, float],
     A document's size is the UTF-8 bytes of its text (null: none) plus
     ``row_bytes``.  ``shares`` gives each new shard's part of all bytes.  Slots
     count from 0 without gaps.  A null old shard becomes -1, a shard of its own.  All columns stay, but for earlier ones of these
-    names.  Null ids and repeated rows are placed like any others.
+    names.  Null ids are placed like any others; exact repeats of a row stay together.
 
     Old shards are few (a row for each of their ``blocks`` blocks reaches the
     driver); the documents may be any number.
@@ -107,7 +111,7 @@ def reshard(docs: DataFrame, old_shard: Column, shares: dict[int, float],
         *(docs[name] for name in docs.columns if name not in new),
         (F.coalesce(F.octet_length(docs["text"]), F.lit(0)) + row_bytes).cast("long").alias("size"),
         F.coalesce(old_shard.cast("int"), F.lit(-1)).alias("old_shard"),
-        F.pmod(F.xxhash64(docs["doc_id"]), F.lit(blocks)).cast("int").alias("_block"))
+        F.xxhash64(docs["doc_id"], docs["text"]).alias("_hash")).withColumn("_block", F.pmod("_hash", F.lit(blocks)).cast("int"))
     found = sized.groupBy("old_shard", "_block").agg(F.sum("size"), F.count("*")).collect()
     total = sum(row[2] for row in found)
     # Rounded up, so that the capacities hold everything.
@@ -120,11 +124,11 @@ def reshard(docs: DataFrame, old_shard: Column, shares: dict[int, float],
         next_slot[shard] += count
     spark = docs.sparkSession
     places = spark.createDataFrame(rows, "old_shard int, _block int, shard int, _first long")
-    within = Window.partitionBy("old_shard", "_block").orderBy("doc_id", "size")
+    within = Window.partitionBy("old_shard", "_block").orderBy("doc_id", "_hash")
     return (sized.withColumn("_place", F.row_number().over(within) - 1)
             .join(F.broadcast(places), ["old_shard", "_block"])
             .withColumn("slot", F.col("_first") + F.col("_place"))
-            .select(*(name for name in sized.columns if name != "_block"), "shard", "slot"))
+            .select(*(name for name in sized.columns if name not in ("_block", "_hash")), "shard", "slot"))
 
 
 def write_affected_shards(placed: DataFrame, path: str) -> list[int]:
@@ -135,6 +139,6 @@ def write_affected_shards(placed: DataFrame, path: str) -> list[int]:
     """
     moved = placed.filter("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
     affected = sorted(row.shard for row in moved.distinct().collect())
-    (placed.filter(F.col("shard").isin(affected)).repartition("shard", F.floor(F.col("slot") / 1_000_000))
+    (placed.filter(F.col("shard").isin(affected)).repartition("shard", F.floor(F.col("slot") / FILE_ROWS))
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
     return affected
