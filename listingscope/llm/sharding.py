@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-#: Rows of a file, and of a task that writes one.
+#: About so many rows go to a file, and to the task that writes it.
 FILE_ROWS = 50_000
 
 
@@ -120,14 +120,14 @@ def reshard(docs: DataFrame, old_shard: Column, shares: dict[int, float],
     rows, next_slot = [], defaultdict(int)
     for old, block, _, count in sorted(map(tuple, found)):
         shard = place[old, block]
-        rows.append((old, block, shard, next_slot[shard]))
+        rows.append((old, block, shard, next_slot[shard] // FILE_ROWS, next_slot[shard]))
         next_slot[shard] += count
     spark = docs.sparkSession
-    places = spark.createDataFrame(rows, "old_shard int, _block int, shard int, _first long")
-    within = Window.partitionBy("old_shard", "_block").orderBy("doc_id", "_hash")
-    return (sized.withColumn("_place", F.row_number().over(within) - 1)
-            .join(F.broadcast(places), ["old_shard", "_block"])
-            .withColumn("slot", F.col("_first") + F.col("_place"))
+    places = spark.createDataFrame(rows, "old_shard int, _block int, shard int, _file int, _first long")
+    # Texts are dealt once, by shard and file; blocks are numbered where they arrive.
+    within = Window.partitionBy("shard", "_file", "old_shard", "_block").orderBy("doc_id", "_hash")
+    return (sized.join(F.broadcast(places), ["old_shard", "_block"]).repartition("shard", "_file")
+            .withColumn("slot", F.col("_first") + F.row_number().over(within) - 1)
             .select(*(name for name in sized.columns if name not in ("_block", "_hash")), "shard", "slot"))
 
 
@@ -139,6 +139,5 @@ def write_affected_shards(placed: DataFrame, path: str) -> list[int]:
     """
     moved = placed.filter("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
     affected = sorted(row.shard for row in moved.distinct().collect())
-    (placed.filter(F.col("shard").isin(affected)).repartition("shard", F.floor(F.col("slot") / FILE_ROWS))
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    placed.filter(F.col("shard").isin(affected)).write.partitionBy("shard").parquet(path)
     return affected
