@@ -54,6 +54,11 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details di
                              "dd dt".split())
 # Elements an end tag does not look past when searching for its match.
 SCOPE_BOUNDARIES = frozenset("applet caption html table td th marquee object template".split())
+# Start tags that close open elements of the same part of a table or list of
+# choices: what they close, and the element that holds that part.
+CLOSES_SIBLINGS = {
+    "td": (("td", "th"), "table"), "th": (("td", "th"), "table"), "tr": (("tr",), "table"), "option": (("option",), "select"),
+}
 # Elements whose text is not page text.
 NON_TEXT = frozenset("script style template".split())
 # Elements that hold text alone, in which only entities are decoded.
@@ -119,6 +124,9 @@ class TreeBuilder(HTMLParser):
         elif tag in ("dd", "dt"):
             if not self._close_to("dd", SCOPE_BOUNDARIES | {"dl"}):
                 self._close_to("dt", SCOPE_BOUNDARIES | {"dl"})
+        siblings, holder = CLOSES_SIBLINGS.get(tag, ((), ""))
+        for sibling in siblings:
+            self._close_to(sibling, frozenset({holder, "template"}))
         if tag in CLOSES_PARAGRAPH:
             self._close_to("p", SCOPE_BOUNDARIES | {"button"})
         element = Element(tag, attrs, self.current)
