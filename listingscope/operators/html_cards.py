@@ -54,6 +54,7 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details di
                              "dd dt".split())
 # Elements an end tag does not look past when searching for its match.
 SCOPE_BOUNDARIES = frozenset("applet caption html table td th marquee object template".split())
+TABLE_BOUNDARIES = frozenset(("table", "template"))
 # Start tags that close open elements of the same part of a table or list of
 # choices: what they close, and the element that holds that part.
 CLOSES_SIBLINGS = {
@@ -141,7 +142,9 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in VOID_ELEMENTS:
             return
-        self._close_to(tag, SCOPE_BOUNDARIES - {tag})
+        # The end of a table or row also ends the cells left open in it.
+        boundaries = TABLE_BOUNDARIES if tag in ("table", "tr") else SCOPE_BOUNDARIES
+        self._close_to(tag, boundaries - {tag})
 
     def handle_data(self, data):
         if self.current.tag in NON_TEXT:
