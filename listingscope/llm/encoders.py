@@ -14,7 +14,7 @@ import re
 from array import array
 from functools import lru_cache
 
-MOST_WORDS = 200_000
+MOST_WORDS = 300_000
 # Latin-1 characters that normalising changes in nothing but their case.
 _PLAIN = re.compile("[\n -~À-ÿ]*")
 _LETTERS = re.compile("[a-zß-öø-ÿ]+")
