@@ -46,3 +46,16 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark):
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(
         [(1, copied), (5, alone), (7, twice), (8, None), (None, alone)], key=str)
+
+
+def test_whole_pipeline(spark, tmp_path):
+    passage = " ".join(made_up_page(99).split()[:20])
+    texts = {i: made_up_page(i) for i in range(8)} | {20: made_up_page(1), 21: f"{made_up_page(21)}\n{passage}", 22: passage, 23: None}
+    for name, docs in (("some", table(spark, texts)), ("none", table(spark, {1: None}).limit(0))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert {r.doc_id for r in packed} == {*range(8), 21}
+    size = {r.doc_id: r.doc_tokens for r in packed}
+    assert size[21] < 1.3 * max(size[i] for i in range(8))
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
