@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators.ordered import with_positions
 from ..session import bounded_listing, exists, folder_names, make_dir, remove_made, run_dir
 from ..sources.tables import listing_files, listing_rows
-from ..streaming import catalog, replay, report_jobs, text_jobs
+from ..streaming import bargains, catalog, replay, report_jobs, text_jobs
 from ..streaming.report_jobs import run_to_end
 from ..streaming.sources import listing_stream
 
@@ -380,6 +380,15 @@ def stream_listing_catalog(spark: SparkSession, folder: str, files_per_batch: in
     return catalog.read_listing_catalog(spark, path)
 
 
+def bargain_alerts(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Listings at less than half of what their neighborhood had cost per m² before, alerted once as files arrive."""
+    watch, base = _replayed(spark, folder, "bargains")
+    path = os.path.join(base, "bargains")
+    _started(spark, lambda: bargains.start_bargain_alerts(
+        spark, os.path.join(watch, INCOMING), path, os.path.join(base, "checkpoint"), files_per_batch))
+    return bargains.read_alerts(spark, path)
+
+
 def per_file_report_history(spark: SparkSession, folder: str,
                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """All five report tables of every arriving file, stacked.

@@ -152,3 +152,21 @@ FROM (
   WINDOW listing AS (PARTITION BY url)
 ) WHERE back = 1
 """
+
+BARGAIN_ALERTS_SQL = """
+WITH clean AS (
+  SELECT url, file_name, arrived_at, lower(neighborhood) AS neighborhood, price, CAST(area_m2 AS DOUBLE) AS area_m2,
+         price / CAST(area_m2 AS DOUBLE) AS price_per_m2
+  FROM listing_rows JOIN listing_files USING (file_name)
+  WHERE watch_dir = 'incoming' AND lower(neighborhood) NOT IN ('', 'n/a') AND price > 0 AND NOT isnan(price)
+    AND regexp_full_match(area_m2, '[0-9]+') AND CAST(area_m2 AS DOUBLE) > 0
+), means AS (
+  SELECT neighborhood, file_name, sum(sum(price_per_m2)) OVER earlier / sum(count(*)) OVER earlier AS avg_price_per_m2
+  FROM clean GROUP BY neighborhood, file_name, arrived_at
+  WINDOW earlier AS (PARTITION BY neighborhood ORDER BY arrived_at, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT url, file_name, neighborhood, price, area_m2, price_per_m2, avg_price_per_m2
+FROM clean JOIN means USING (neighborhood, file_name)
+WHERE url NOT IN ('', 'N/A') AND price_per_m2 < avg_price_per_m2 / 2
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY arrived_at, file_name, price_per_m2, price, neighborhood) = 1
+"""
