@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,12 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import runs
-from .linking import components, in_tiles, spanning_links
+from ..operators.components import components
+from .linking import in_tiles
+
+# The scale of the largest cells, and what one copy of a vector costs, in comparisons of two vectors.
+COARSEST = 0.6
+COPY_WORK = 200
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -55,28 +60,84 @@ def _shortest_vectors() -> np.ndarray:
 _NEIGHBOURS = _shortest_vectors()
 
 
-def lattice_cells(vectors: np.ndarray, table: int, scale: float, probes: int) -> np.ndarray:
-    """Hashes of each vector's cell in one table and of its ``probes`` nearest neighbouring cells."""
-    random = np.random.default_rng((table, vectors.shape[1]))
-    points = vectors @ random.standard_normal((vectors.shape[1], 8)) * scale
+def _cells_near(points: np.ndarray, salt: int, probes: int) -> np.ndarray:
+    """Hashes of each point's cell and of its ``probes`` nearest neighbouring cells."""
     home = e8_points(points)
     # The distance to a neighbour falls with the step's share of what is left over.
     order = np.argsort(-(points - home) @ _NEIGHBOURS.T, axis=1)[:, :probes]
     cells = np.concatenate([home[:, None], home[:, None] + _NEIGHBOURS[order]], axis=1)
     doubled = (2 * cells).astype(np.int64).astype(np.uint64)
-    mixed = np.full(cells.shape[:2], table * 65_536 + vectors.shape[1], np.uint64)
+    mixed = np.full(cells.shape[:2], salt, np.uint64)
     for i in range(8):
         mixed = (mixed ^ doubled[:, :, i]) * _ODD[i]
         mixed ^= mixed >> np.uint64(31)
     return mixed.astype(np.int64)
 
 
+def lattice_cells(vectors: np.ndarray, table: int, scale: float, probes: int) -> np.ndarray:
+    """Hashes of each vector's cell in one table and of its ``probes`` nearest neighbouring cells."""
+    random = np.random.default_rng((table, vectors.shape[1]))
+    points = vectors @ random.standard_normal((vectors.shape[1], 8)) * scale
+    return _cells_near(points, table * 65_536 + vectors.shape[1], probes)
+
+
+def plan_cells(count: int, cosine: float, probes: int, missed: float, trials: int = 4000) -> tuple[float, int]:
+    """The ``scale`` and number of tables that link ``count`` vectors with least work.
+
+    Finer cells bring fewer strangers together, but need more tables for the
+    same chance that a pair right at the cosine is ``missed``.  Projections of
+    such pairs are drawn at random to measure both.
+    """
+    random = np.random.default_rng(0)
+    one, other = random.standard_normal((2, trials, 8))
+    other = cosine * one + np.sqrt(max(1 - cosine ** 2, 0)) * other
+    best, scale = (np.inf, 0.0, 0), COARSEST
+    while True:
+        cells = _cells_near(one * scale, 0, probes)
+        met = (cells[:, :, None] == _cells_near(other * scale, 0, probes)[:, None]).any(axis=(1, 2)).mean()
+        if met == 0:
+            return best[1:]
+        tables = 1 if met == 1 else int(np.ceil(np.log(missed) / np.log1p(-met)))
+        sizes = np.unique(cells, return_counts=True)[1].astype(float)
+        strangers = count * (sizes * (sizes - 1)).sum() / (trials * (trials - 1))
+        work = tables * (COPY_WORK * (probes + 1) + strangers)
+        if work >= best[0]:
+            return best[1:]
+        best, scale = (work, scale, tables), scale * 1.25
+
+
 def _directions(batch: pa.RecordBatch, kind: str) -> np.ndarray:
     vectors = np.frombuffer(b"".join(batch.column("vector").to_pylist()), kind).astype(float)
     vectors = vectors.reshape(batch.num_rows, -1)
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def _units(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Units of two or more rows with their directions, from batches sorted by unit.
+
+    Directions are computed for many units at a time, since most are small.
+    """
+    held = []
+    for batch in chain(batches, [None]):
+        held += [] if batch is None else [batch]
+        rows = sum(b.num_rows for b in held)
+        if not rows:
+            continue
+        joined = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        units = joined.column("unit").to_numpy()
+        bounds = np.r_[0, 1 + np.flatnonzero(units[1:] != units[:-1]), rows]
+        done = rows if batch is None else bounds[-2]
+        held = [joined.slice(done)]
+        # Vectors of different lengths never share a unit, but may lie side by side.
+        width = pa.compute.binary_length(joined.column("vector")).to_numpy()
+        edges = np.unique(np.r_[0, 1 + np.flatnonzero(width[1:] != width[:-1]), done])
+        for start, end in pairwise(edges[edges <= done]):
+            directions = _directions(joined.slice(start, end - start), kind)
+            inner = bounds[(bounds >= start) & (bounds <= end)]
+            for i in np.flatnonzero(np.diff(inner) > 1):
+                yield joined.slice(inner[i], inner[i + 1] - inner[i]), directions[inner[i] - start:inner[i + 1] - start]
+
+
 def _usable(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The vectors as bytes; null where one can't be compared."""
     for batch in batches:
@@ -103,23 +164,32 @@ def _cells(kind: str, tables: int, scale: float, probes: int,
                     [*same.columns, pa.array(list(cells), pa.list_(pa.int64()))], names=[*same.schema.names, "cells"])
 
 
-def _close_pairs(kind: str, cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Connecting links of each unit."""
-    for unit in runs(batches, "unit"):
-        unit = unit.combine_chunks().to_batches()[0]
-        vectors = _directions(unit, kind)
+def first_connected(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, itself included, the first row that links lead to."""
+    first = close.argmax(axis=1)
+    while True:
+        lower = np.where(close, first, len(close)).min(axis=1)
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _connections(kind: str, cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each linked row of a unit with the first row that links lead to."""
+    for unit, vectors in _units(kind, batches):
         close = vectors @ vectors.T >= cosine
-        if np.count_nonzero(close) > len(vectors):
-            ids = unit.column("vec_id").to_numpy()
-            at = np.array(spanning_links(len(ids), lambda i, others: close[i, others]), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[at[:, 0]]), pa.array(ids[at[:, 1]])], names=["a", "b"])
+        np.fill_diagonal(close, True)
+        linked = np.flatnonzero(np.count_nonzero(close, axis=1) > 1)
+        if len(linked):
+            ids, first = unit.column("vec_id").to_numpy()[linked], first_connected(close[np.ix_(linked, linked)])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[first])], names=["a", "b"])
 
 
 def _link_counts(kind: str, cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many vectors each row of a unit links with, copies included."""
-    for unit in runs(batches, "unit"):
-        unit = unit.combine_chunks().to_batches()[0]
-        vectors, tile = _directions(unit, kind), unit.column("tile").to_numpy()
+    for unit, vectors in _units(kind, batches):
+        tile = unit.column("tile").to_numpy()
         close = vectors @ vectors.T >= cosine
         if unit.column("across")[0].as_py():
             close &= tile[:, None] != tile
@@ -129,8 +199,8 @@ def _link_counts(kind: str, cosine: float, batches: Iterator[pa.RecordBatch]) ->
                                          names=["vec_id", "links"])
 
 
-def link_embeddings(vectors: DataFrame, cosine: float = 0.9, tables: int = 8, scale: float = 0.6,
-                    probes: int = 3, tile_rows: int = 1000) -> DataFrame:
+def link_embeddings(vectors: DataFrame, cosine: float = 0.9, missed: float = 1e-5, probes: int = 3,
+                    tile_rows: int = 1000) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
     ``vectors`` needs ``vec_id`` (long) and ``embedding``; other columns are
@@ -140,10 +210,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9, tables: int = 8, sc
     vectors of different lengths; a null id links with nothing either.  Equal
     vectors are compared once for all.
 
-    ``scale`` makes cells finer and ``tables`` more: a pair right at a cosine
-    of 0.9 is found with a chance of about 0.998 by the defaults, and counted
-    in any case where other links connect it.  Much larger collections want
-    finer cells and more tables.
+    ``missed`` is the chance that no cell brings a pair right at the cosine
+    together; it is counted all the same where other links connect it.  Cells
+    get finer and tables more as vectors do, see ``plan_cells``.
     """
     kind = "<f4" if "float" in vectors.schema["embedding"].dataType.simpleString() else "<f8"
     packed = (vectors.select("vec_id", "embedding")
@@ -151,6 +220,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9, tables: int = 8, sc
     known = packed.filter("vector is not null and vec_id is not null")
     unique = known.groupBy("vector").agg(F.min("vec_id").alias("vec_id"),
                                          F.count_distinct("vec_id").alias("copies")).checkpoint()
+    scale, tables = plan_cells(unique.count(), cosine, probes, missed)
     cells = (unique.select("vec_id", "vector")
              .mapInArrow(partial(_cells, kind, tables, scale, probes),
                          "vec_id long, vector binary, cells array<long>")
@@ -161,7 +231,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9, tables: int = 8, sc
 
     spread = F.xxhash64("vec_id")
     found = components(by_unit(in_tiles(cells, "cell", spread, tile_rows).select("unit", "vec_id", "vector"))
-                       .mapInArrow(partial(_close_pairs, kind, cosine), "a long, b long"))
+                       .mapInArrow(partial(_connections, kind, cosine), "a long, b long"))
     members = unique.join(found.withColumnRenamed("node", "vec_id"), "vec_id").checkpoint()
     counts = (by_unit(in_tiles(members, "component", spread, tile_rows)
                       .select("unit", "across", "tile", "vec_id", "vector", "copies"))

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from .batches import runs, small, texts_of
-from .linking import MOST_LARGE_KEYS, components, in_tiles, spanning_links
+from .linking import MOST_LARGE_KEYS, in_tiles, spanning_links
 
 #: Shingle hashes of a document that serve to find partners, unless all are
 #: wanted.  A pair at similarity s has none in common with a chance of at most
