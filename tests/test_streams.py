@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from listingscope.operators import report
 from listingscope.operators.clean import clean_listings
 from listingscope.plans.streams import state_partitions
-from listingscope.streaming import replay, report_jobs, text_jobs
+from listingscope.streaming import replay, report_jobs, sources, text_jobs
 from listingscope.streaming.report_jobs import run_to_end
 
 from .conftest import assert_rows_close, assert_same, spark_rows
@@ -249,3 +249,32 @@ def test_late_row_counts_in_no_window_however_many_files_a_batch_admits(spark, f
 def test_replayed_stream_matches_expected_sql(spark, small, name):
     from listingscope.plans import streams, streams_sql
     assert_same(getattr(streams, name)(spark, small), small, getattr(streams_sql, f"{name.upper()}_SQL"))
+
+
+def test_packed_files_read_as_the_files_in_them(spark):
+    texts = [None, "", "a\rb", 'say "x", y\n', " Casa ", "\\"]
+    names = ["a.csv", "b b.csv", "c.csv", "empty.csv"]
+    rows = spark.createDataFrame([listing(names[i % 3], i, text) for i, text in enumerate(texts)], ROWS)
+    files, base = arrivals(spark, names), folder()
+    replay.replay_packed(files, rows, base, lines_per_pack=2)
+    packed = [n for n in os.listdir(os.path.join(base, "incoming")) if n.endswith(".csv")]
+    assert 1 < len(packed) <= len(names)
+    got = sources.read_arrived_files(spark, [os.path.join(base, "incoming")], empty_files=True)
+    lines = got.filter("has_line").select(rows.columns)
+    assert sorted(map(repr, lines.collect())) == sorted(map(repr, rows.collect()))
+    assert {tuple(r) for r in got.select("file_name", "arrived_at").collect()} == {
+        tuple(r) for r in files.select("file_name", "arrived_at").collect()}
+
+
+def test_stream_takes_packed_files_in_arrival_order(spark):
+    names = [f"{i}.csv" for i in (3, 1, 2, 0)]
+    rows = spark.createDataFrame([listing(name, i, "Casa") for i, name in enumerate(names)], ROWS)
+    base = folder()
+    for part in (names[:2], names[2:]):
+        replay.replay_packed(arrivals(spark, names).filter(F.col("file_name").isin(part)), rows, base, lines_per_pack=1)
+    batches = []
+    query = (sources.listing_stream(spark, os.path.join(base, "incoming"), max_files_per_trigger=1).writeStream
+             .foreachBatch(lambda batch, _: batches.append([r.file_name for r in batch.select("file_name").collect()]))
+             .trigger(availableNow=True).option("checkpointLocation", os.path.join(base, "checkpoint")).start())
+    run_to_end(lambda: query)
+    assert [name for batch in batches for name in batch] == names
