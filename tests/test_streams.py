@@ -154,7 +154,8 @@ def test_rescan_report_drops_deleted_files(spark):
     assert got == ["norte"]
 
 
-def test_summaries_of_present_files_give_the_report_of_a_full_reread(spark):
+@pytest.mark.parametrize("write, remove", [(replay.replay, replay.remove_files), (replay.replay_packed, replay.remove_packed)])
+def test_summaries_of_present_files_give_the_report_of_a_full_reread(spark, write, remove):
     files = arrivals(spark, ["a.csv", "b b.csv", "c.csv", "empty.csv", "last.csv"])
     rows = spark.createDataFrame([
         listing("a.csv", 1, "cheap", 10.0, "Norte"), listing("a.csv", 2, "x", 90.0, "Sur"),
@@ -164,10 +165,10 @@ def test_summaries_of_present_files_give_the_report_of_a_full_reread(spark):
     root, is_last = folder(), "file_name = 'last.csv'"
     watch, outs = os.path.join(root, "incoming"), [os.path.join(root, name) for name in ("merged", "reread")]
     for arriving in (files.filter(f"not {is_last}"), files.filter(is_last)):
-        replay.replay(arriving, rows, root)
+        write(arriving, rows, root)
         for start, out in zip((report_jobs.start_present_files_report, report_jobs.start_rescan_report), outs):
             run_to_end(lambda: start(spark, watch, out, f"{out}-checkpoint"))
-        replay.remove_files(files.filter("file_name = 'b b.csv'"), root)
+        remove(files.filter("file_name = 'b b.csv'"), root)
     for table in ("by_neighborhood", "overall", "price_range", "top_neighborhoods", "featured"):
         merged, reread = (spark.read.parquet(os.path.join(out, table)) for out in outs)
         assert merged.columns == reread.columns and merged.count() > 0
@@ -251,6 +252,12 @@ def test_replayed_stream_matches_expected_sql(spark, small, name):
     assert_same(getattr(streams, name)(spark, small), small, getattr(streams_sql, f"{name.upper()}_SQL"))
 
 
+def test_report_on_present_files_replays_packed_files(spark, small, monkeypatch):
+    from listingscope.plans import streams, streams_sql
+    monkeypatch.delattr(replay, "replay_files")  # which writes one file for each logged one
+    assert_same(streams.cumulative_report_present_files(spark, small), small, streams_sql.CUMULATIVE_REPORT_RESCAN_SQL)
+
+
 def test_packed_files_read_as_the_files_in_them(spark):
     texts = [None, "", "a\rb", 'say "x", y\n', " Casa ", "\\"]
     names = ["a.csv", "b b.csv", "c.csv", "empty.csv"]
