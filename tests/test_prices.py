@@ -74,3 +74,20 @@ def test_earlier_share_weighs_days_by_their_rows(spark):
     found = health.field_health(rows, places).filter("field = 'title'").orderBy("day").collect()
     assert [(r.missing, r.missing_share, r.earlier_share) for r in found] == [(1, 0.25, None), (1, 1.0, 0.25), (1, 1.0, 0.4)]
     assert {r.missing_share for r in health.field_health(rows, places).filter("field = 'price'").collect()} == {1.0}
+
+
+def test_only_prices_near_the_median_are_sorted_one_by_one(spark, monkeypatch):
+    # Made-up listings of one place: each area has many prices, and compares with all other areas.
+    made_up = [(f"u{i}", None, "norte", float(1000 + 7 * i * i % 90_001), float(96 + i % 8)) for i in range(800)]
+    listings = spark.createDataFrame(made_up, "url string, city string, neighborhood string, price double, area_m2 double")
+    sorted_rows = []
+
+    def counted(rows, keys, value, times):
+        sorted_rows.append(rows.select(*keys, value).distinct().count())
+        return medians.group_medians(rows, keys, value, times)
+
+    monkeypatch.setattr(prices, "group_medians", counted)
+    per_m2 = [price / area for *_, price, area in made_up]
+    for row in prices.value_listings(listings).collect():
+        assert row.comparables == 800 and row.median_price_per_m2 == pytest.approx(statistics.median(per_m2))
+    assert sorted_rows[0] < 8 * len(set(per_m2)) / 4
