@@ -64,6 +64,23 @@ def test_adverts_of_one_house_by_all_pairs(spark):
     assert len({r.house_url for r in found}) > 5 and {r.url for r in found if r.url[0] == "v"} == {"v1", "v2"}
 
 
+def test_a_long_chain_of_prices_takes_no_more_steps(spark):
+    columns = "url string, city string, area_m2 double, rooms double, bathrooms double, neighborhood string, price double"
+
+    def jobs(n: int) -> int:
+        chain = [(f"u{i:03}", "Tunja", 90.0, 3.0, 1.0, "norte" if i % 3 else "", 1e6 * 1.01 ** i) for i in range(n)]
+        group = f"chain of {n}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            found = adverts.advert_groups(spark.createDataFrame(chain, columns)).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {(r.house_url, r.adverts) for r in found} == {("u000", n)} and len(found) == n
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(400) == jobs(4)
+
+
 def fitted(rows):
     """Effects and fit by least squares with a column for each neighborhood, or nulls."""
     hoods = sorted({r.neighborhood for r in rows})
