@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from listingscope.operators import report
 from listingscope.operators.clean import clean_listings
-from listingscope.plans.streams import state_partitions
+from listingscope.plans.streams import state_partitions, stream_settings
 from listingscope.streaming import replay, report_jobs, sources, text_jobs
 from listingscope.streaming.report_jobs import run_to_end
 
@@ -285,3 +285,11 @@ def test_stream_takes_packed_files_in_arrival_order(spark):
              .trigger(availableNow=True).option("checkpointLocation", os.path.join(base, "checkpoint")).start())
     run_to_end(lambda: query)
     assert [name for batch in batches for name in batch] == names
+
+
+def test_large_state_is_written_without_looking_up_each_key_to_count_it(spark):
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(counting, None)
+    with stream_settings(spark, large_state=True):
+        assert spark.conf.get(counting) == "false"
+    assert spark.conf.get(counting, None) == before
